@@ -18,6 +18,7 @@ import gzip
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from rankloom.operators.ordering import top_k
 
@@ -44,7 +45,7 @@ def volumes(files: DataFrame) -> DataFrame:
     return files.where((F.col("length") > 0) & ~name.rlike(HIDDEN) & name.rlike(TEXT_NAME)).select("path", "content")
 
 
-@F.pandas_udf("binary")
+@F.pandas_udf(BinaryType())
 def gunzip(content: pd.Series) -> pd.Series:
     """Decompress gzip bytes (Arrow-batched; applied only to ``.gz`` volumes)."""
     return content.map(lambda b: None if b is None else gzip.decompress(b))
