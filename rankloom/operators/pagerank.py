@@ -110,6 +110,7 @@ def prepare_graph(links: DataFrame, n_modes: int = 1, hub_degree: int = DEFAULT_
     spark = links.sparkSession
     if hub_degree < 1:
         raise ValueError("hub_degree must be at least 1")
+    links = links.select("id", "outlinks").persist(StorageLevel.MEMORY_AND_DISK)
     deg = F.size("outlinks")
     fan = F.greatest(F.lit(1), F.ceil(deg / F.lit(hub_degree)).cast("int"))
     edges = links.where(deg > 0).select(
@@ -137,9 +138,11 @@ def prepare_graph(links: DataFrame, n_modes: int = 1, hub_degree: int = DEFAULT_
     persisted = [pages]
     if broadcast_ranks:
         edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
+        edges.count()
         persisted.append(edges)
     else:
         edges, pages = _bucketed(spark, edges, pages)
+    links.unpersist()
     return PreparedGraph(edges, pages, n, n_ids, broadcast_ranks, persisted)
 
 

@@ -45,3 +45,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer partitions than task slots over all of them.
+
+    A small table stored as one file reads as one split, so per-row work (parsing,
+    tokenising) would run in one task. Large inputs already have many splits and are
+    returned unchanged, without a shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
