@@ -126,3 +126,13 @@ def resume_taxed_ranking(spark: SparkSession, folder: str, rounds_per_run: int =
             return resumable_taxed_ranking(spark, links, titles, state, max_rounds=rounds_per_run)
         except Stopped:
             continue
+
+
+def labelled_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """The final taxed vector labelled with titles, unordered: ids missing on either side are dropped."""
+    return attach_titles(P.pagerank_taxed(T.links(spark, folder)), T.titles(spark, folder))
+
+
+def ordered_ideal_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """The labelled ideal vector with positions: best first, ties by ascending id."""
+    return ideal_ranking(spark, folder)

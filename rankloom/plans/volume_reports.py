@@ -62,3 +62,14 @@ def volume_summary(spark: SparkSession, folder: str, out: str | None = None) ->
     out = out or scratch_path(spark, "volume-summary")
     summary.selectExpr("concat(term, '\t', summary) AS value").write.mode("errorifexists").text(out)
     return summary
+
+
+def term_volume_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Records built by the generic per-key counter from raw token rows (no pre-aggregated entries)."""
+    occurrences = V.tokens(V.volume_texts(T.volume_files(spark, folder)))
+    return V.volume_counts(occurrences, ["term"], "volume_id")
+
+
+def upserted_volume_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The correction feed applied to those records with the map-form upsert."""
+    return V.upsert_volumes(term_volume_counts(spark, folder), T.volume_updates(spark, folder))
