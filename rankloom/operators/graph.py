@@ -196,31 +196,41 @@ def duplicate_titles(titles: DataFrame) -> DataFrame:
 
 
 def graph_profile(links: DataFrame, titles: DataFrame) -> DataFrame:
-    """One-row profile: pages, links, dead ends, undeclared and unlinked pages, odd links, titles."""
-    declared = links.select("id")
+    """One-row profile: pages, links, dead ends, undeclared and unlinked pages, odd links, titles.
+
+    Three aggregations feed it: one over the lines, one over (source, target) pairs, and
+    one over ids flagged as declared, linked and titled (which replaces anti-joins).
+    """
+    per_line = links.agg(
+        F.count(F.lit(1)).alias("pages"), F.coalesce(F.sum(F.size("outlinks")), F.lit(0)).alias("links"),
+        F.count_if(F.size("outlinks") == 0).alias("dead_ends"))
     pairs = (links.select(F.col("id").alias("src"), F.explode("outlinks").alias("dst"))
              .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("m")))
-    targets = pairs.select(F.col("dst").alias("id")).distinct()
-    metrics = [
-        links.agg(F.count(F.lit(1)).alias("v")).select(F.lit("pages").alias("k"), "v"),
-        links.agg(F.sum(F.size("outlinks")).alias("v")).select(F.lit("links").alias("k"), "v"),
-        links.agg(F.count_if(F.size("outlinks") == 0).alias("v")).select(F.lit("dead_ends").alias("k"), "v"),
-        targets.join(declared, "id", "left_anti").agg(F.count(F.lit(1)).alias("v"))
-        .select(F.lit("undeclared_targets").alias("k"), "v"),
-        declared.join(targets, "id", "left_anti").agg(F.count(F.lit(1)).alias("v"))
-        .select(F.lit("unlinked_pages").alias("k"), "v"),
-        pairs.agg(F.sum(F.when(F.col("src") == F.col("dst"), F.col("m")).otherwise(0)).alias("v"))
-        .select(F.lit("self_links").alias("k"), "v"),
-        pairs.agg(F.sum(F.col("m") - 1).alias("v")).select(F.lit("repeated_links").alias("k"), "v"),
-        titles.agg(F.count(F.lit(1)).alias("v")).select(F.lit("titles").alias("k"), "v"),
-        declared.join(titles.select("id"), "id", "left_anti").agg(F.count(F.lit(1)).alias("v"))
-        .select(F.lit("untitled_pages").alias("k"), "v"),
-    ]
-    stacked = metrics[0]
-    for m in metrics[1:]:
-        stacked = stacked.unionByName(m)
+    per_pair = pairs.agg(
+        F.coalesce(F.sum(F.when(F.col("src") == F.col("dst"), F.col("m"))), F.lit(0)).alias("self_links"),
+        F.coalesce(F.sum(F.col("m") - 1), F.lit(0)).alias("repeated_links"))
+    flags = ["_declared", "_linked", "_titled"]
+
+    def flagged(df: DataFrame, on: str) -> DataFrame:
+        return df.select(F.col("id"), *[F.lit(f == on).alias(f) for f in flags])
+
+    ids = (flagged(links, "_declared")
+           .unionByName(flagged(pairs.select(F.col("dst").alias("id")), "_linked"))
+           .unionByName(flagged(titles, "_titled"))
+           .groupBy("id").agg(*[F.max(f).alias(f) for f in flags]))
+    per_id = ids.agg(
+        F.count_if(F.col("_linked") & ~F.col("_declared")).alias("undeclared_targets"),
+        F.count_if(F.col("_declared") & ~F.col("_linked")).alias("unlinked_pages"),
+        F.count_if(F.col("_declared") & ~F.col("_titled")).alias("untitled_pages"))
+    n_titles = titles.agg(F.count(F.lit(1)).alias("titles"))
     names = ["pages", "links", "dead_ends", "undeclared_targets", "unlinked_pages", "self_links",
              "repeated_links", "titles", "untitled_pages"]
+    stacked = None
+    for part in (per_line, per_pair, per_id, n_titles):
+        rows = part.select(F.explode(F.map_from_arrays(
+            F.array(*[F.lit(c) for c in part.columns]),
+            F.array(*[F.col(c).cast("bigint") for c in part.columns]))).alias("k", "v"))
+        stacked = rows if stacked is None else stacked.unionByName(rows)
     return stacked.agg(*[
         F.coalesce(F.max(F.when(F.col("k") == name, F.col("v"))), F.lit(0)).cast("bigint").alias(name)
         for name in names])

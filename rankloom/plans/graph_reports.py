@@ -143,15 +143,14 @@ def approx_distinct_targets(spark: SparkSession, folder: str) -> DataFrame:
 def approx_top_targets(spark: SparkSession, folder: str, share: float = 0.001) -> DataFrame:
     """Targets receiving at least ``share`` of all list entries, with their in-link counts.
 
-    The counts come from one partially aggregated pass, so they are exact; the total
-    is a one-row aggregate over those counts.
+    The counts come from one partially aggregated pass, so they are exact; the entry
+    total E is a one-number aggregate over list sizes.
     """
     links = T.links(spark, folder)
+    total = links.agg(F.sum(F.size("outlinks")).alias("e")).first()["e"] or 0
     counts = links.select(F.explode("outlinks").alias("id")).groupBy("id").agg(
         F.count(F.lit(1)).cast("bigint").alias("in_links_estimate"))
-    counts = counts.persist()
-    total = counts.agg(F.sum("in_links_estimate").alias("e")).first()["e"] or 0
-    return counts.where(F.col("in_links_estimate") >= F.lit(share * total)).select("id", "in_links_estimate")
+    return counts.where(F.col("in_links_estimate") >= F.lit(share * total))
 
 
 LINK_ISSUES = ["extra_colon", "irregular_space", "leading_zero", "no_colon", "sign", "space_around_id"]
