@@ -23,7 +23,7 @@ def _merged(where: str = "TRUE") -> str:
   FROM accepted WHERE {where})
 SELECT page_id,
        list_transform(regexp_extract_all(coalesce(outlinks, ''), '\\S+'), lambda t: CAST(t AS BIGINT)) AS outlinks,
-       crawled_at, crawl_id
+       crawled_at AT TIME ZONE 'UTC' AS crawled_at, crawl_id
 FROM ranked WHERE k = 1 AND status = 200
 """
 
@@ -38,7 +38,7 @@ SELECT crawl_id, any_value(page_id) AS page_id, count(*) AS copies FROM page_cra
 """
 
 CRAWL_FRESHNESS_SQL = FEED + """
-SELECT page_id, count(*) AS crawls, max(crawled_at) AS last_crawled_at,
+SELECT page_id, count(*) AS crawls, max(crawled_at) AT TIME ZONE 'UTC' AS last_crawled_at,
        arg_max(status, (crawled_at, crawl_id)) FILTER (WHERE crawled_at IS NOT NULL) AS last_status,
        count(*) FILTER (WHERE status IN (500, 503)) AS failed_crawls
 FROM fetches GROUP BY page_id
