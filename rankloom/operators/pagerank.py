@@ -47,6 +47,10 @@ DEFAULT_ITERATIONS = 25
 DEFAULT_DAMPING = 0.85
 # Lists longer than this are split across several join keys (salts).
 DEFAULT_HUB_DEGREE = 100_000
+# Rank vectors up to this size are broadcast to the edges each round. Measured on local[8]:
+# at ~0.2 MB (4.6k ids) both paths cost the same over 25 rounds; at ~1.9 MB (47k ids) the
+# bucketed sort-merge path is ~20% faster per round, and it is the one that scales.
+DEFAULT_BROADCAST_VECTOR_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -73,10 +77,14 @@ class PreparedGraph:
     n_ids: int  # declared pages and targets
     broadcast_ranks: bool
     persisted: list[DataFrame] = field(default_factory=list)
+    tables: list[str] = field(default_factory=list)
 
     def release(self) -> None:
+        """Drop the caches and the catalog entries this graph made (table files stay in place)."""
         for df in self.persisted:
             df.unpersist()
+        for name in self.tables:
+            self.edges.sparkSession.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 @dataclass
@@ -101,7 +109,9 @@ def _size_in_bytes(text: str) -> int:
 
 
 def default_broadcast_limit(spark: SparkSession) -> int:
-    return _size_in_bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760b"))
+    """The smaller of the vector limit and the session's broadcast threshold (-1 disables)."""
+    session = _size_in_bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760b"))
+    return session if session < 0 else min(session, DEFAULT_BROADCAST_VECTOR_BYTES)
 
 
 def prepare_graph(links: DataFrame, n_modes: int = 1, hub_degree: int = DEFAULT_HUB_DEGREE,
@@ -135,18 +145,18 @@ def prepare_graph(links: DataFrame, n_modes: int = 1, hub_degree: int = DEFAULT_
     limit = default_broadcast_limit(spark) if broadcast_limit is None else broadcast_limit
     row_bytes = 32 + 8 * n_modes
     broadcast_ranks = limit >= 0 and n_ids * row_bytes <= limit
-    persisted = [pages]
+    persisted, tables = [pages], []
     if broadcast_ranks:
         edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
         edges.count()
         persisted.append(edges)
     else:
-        edges, pages = _bucketed(spark, edges, pages)
+        edges, pages, tables = _bucketed(spark, edges, pages)
     links.unpersist()
-    return PreparedGraph(edges, pages, n, n_ids, broadcast_ranks, persisted)
+    return PreparedGraph(edges, pages, n, n_ids, broadcast_ranks, persisted, tables)
 
 
-def _bucketed(spark: SparkSession, edges: DataFrame, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _bucketed(spark: SparkSession, edges: DataFrame, pages: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
     """Write edges bucketed on (src, salt) and pages bucketed on id, so rounds never shuffle them."""
     parts = shuffle_partitions(spark)
     tag = uuid.uuid4().hex[:12]
@@ -155,7 +165,7 @@ def _bucketed(spark: SparkSession, edges: DataFrame, pages: DataFrame) -> tuple[
      .option("path", scratch_path(spark, "edges")).saveAsTable(edge_table))
     (pages.repartition(parts, "id").write.format("parquet").bucketBy(parts, "id")
      .option("path", scratch_path(spark, "pages")).saveAsTable(page_table))
-    return spark.table(edge_table), spark.table(page_table)
+    return spark.table(edge_table), spark.table(page_table), [edge_table, page_table]
 
 
 def start_vector(graph: PreparedGraph, modes: Sequence[Mode]) -> DataFrame:
@@ -217,10 +227,10 @@ def rank_round(graph: PreparedGraph, ranks: DataFrame, modes: Sequence[Mode], st
         # the sums are joined to the pages table, bucketed on id, without moving it.
         senders = ranks.select(F.col("id").alias("src"), F.explode(F.sequence(F.lit(0), F.col("fan") - 1)).alias("salt"),
                                *names)
-        contrib = graph.edges.join(senders, ["src", "salt"], "inner")
+        contrib = graph.edges.join(senders.hint("merge"), ["src", "salt"], "inner")
         inbound = contrib.groupBy(F.col("dst").alias("id")).agg(
             *[F.sum(F.col(c) * F.col("w")).alias(c) for c in names])
-        summed = graph.pages.join(inbound, "id", "left" if any_taxed else "inner")
+        summed = graph.pages.join(inbound.hint("merge"), "id", "left" if any_taxed else "inner")
     cols = []
     for m in modes:
         if m.taxed:
@@ -274,7 +284,10 @@ def run_modes(links: DataFrame, modes: Sequence[Mode], iterations: int = DEFAULT
               on_round: Callable[[RoundStats], None] | None = None) -> DataFrame:
     """Final vector ``(id, dead, <mode columns>)`` of several modes computed together."""
     graph = prepare_graph(links, len(modes), hub_degree, broadcast_limit)
-    ranks = iterate(graph, modes, iterations, on_round=on_round)
+    try:
+        ranks = iterate(graph, modes, iterations, on_round=on_round)
+    finally:
+        graph.release()
     return ranks.select("id", "dead", *[m.name for m in modes])
 
 

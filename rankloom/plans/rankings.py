@@ -112,7 +112,10 @@ def resumable_taxed_ranking(spark: SparkSession, links: DataFrame, titles: DataF
         return store.read(done).select("position", "id", "title", "rank")
     mode = P.Mode("taxed", damping)
     graph = P.prepare_graph(links, 1)
-    vector = resume_iterate(graph, [mode], iterations, store, max_rounds)
+    try:
+        vector = resume_iterate(graph, [mode], iterations, store, max_rounds)
+    finally:
+        graph.release()
     ranking = order_by_rank(attach_titles(P.mode_ranks(vector, mode), titles))
     return store.save_result(ranking).select("position", "id", "title", "rank")
 
