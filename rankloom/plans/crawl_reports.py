@@ -74,5 +74,5 @@ def export_link_file(spark: SparkSession, folder: str, out: str | None = None) -
 
 
 def crawl_status_windows_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """The hourly status counts computed over the whole feed at once (reference for the stream)."""
+    """The hourly status counts computed over the whole feed at once (the batch form of the stream)."""
     return C.status_windows(T.page_crawls(spark, folder))

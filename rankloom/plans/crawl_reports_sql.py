@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the crawl-feed jobs, over a ``page_crawls`` view."""
+"""Expected-result SQL (DuckDB dialect) for the crawl-feed jobs, over a ``page_crawls`` view."""
 
 FEED = """
 WITH fetches AS (

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the graph reports, over views named after the tables.
+"""Expected-result SQL (DuckDB dialect) for the graph reports, over views named after the tables.
 
 Each constant states, independently of the Spark plans, what one report returns; the
 tests run both and compare. ``LINKS`` parses the links file the same lenient way.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the rank vectors and rankings.
+"""Expected-result SQL (DuckDB dialect) for the rank vectors and rankings.
 
 The 25 rounds are written out one materialised CTE per round, each round reading
 only the previous one, exactly as the round rule states.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the volume-folder reports that need no decompression."""
+"""Expected-result SQL (DuckDB dialect) for the volume-folder reports that need no decompression."""
 
 VOLUME_FILES_SKIPPED_SQL = """
 WITH named AS (SELECT path, length, regexp_extract(path, '[^/]*$') AS name FROM volume_files)
