@@ -115,8 +115,12 @@ def default_broadcast_limit(spark: SparkSession) -> int:
 
 
 def prepare_graph(links: DataFrame, n_modes: int = 1, hub_degree: int = DEFAULT_HUB_DEGREE,
-                  broadcast_limit: int | None = None) -> PreparedGraph:
-    """Build the per-entry edge table and the page table that every round reuses."""
+                  broadcast_limit: int | None = None, n: int | None = None) -> PreparedGraph:
+    """Build the per-entry edge table and the page table that every round reuses.
+
+    ``n`` overrides N (start rank 1/N, teleport and dead-end share); by default it is the
+    number of declared pages, counted here.
+    """
     spark = links.sparkSession
     if hub_degree < 1:
         raise ValueError("hub_degree must be at least 1")
@@ -140,7 +144,11 @@ def prepare_graph(links: DataFrame, n_modes: int = 1, hub_degree: int = DEFAULT_
 
     pages = pages.persist(StorageLevel.MEMORY_AND_DISK)
     counts = pages.agg(F.count_if("declared").alias("n"), F.count(F.lit(1)).alias("n_ids")).first()
-    n, n_ids = int(counts["n"]), int(counts["n_ids"])
+    n_ids = int(counts["n_ids"])
+    if n is None:
+        n = int(counts["n"])
+    elif n < 0:
+        raise ValueError("n must not be negative")
 
     limit = default_broadcast_limit(spark) if broadcast_limit is None else broadcast_limit
     row_bytes = 32 + 8 * n_modes
@@ -281,9 +289,9 @@ def iterate(graph: PreparedGraph, modes: Sequence[Mode], iterations: int = DEFAU
 
 def run_modes(links: DataFrame, modes: Sequence[Mode], iterations: int = DEFAULT_ITERATIONS,
               hub_degree: int = DEFAULT_HUB_DEGREE, broadcast_limit: int | None = None,
-              on_round: Callable[[RoundStats], None] | None = None) -> DataFrame:
+              on_round: Callable[[RoundStats], None] | None = None, n: int | None = None) -> DataFrame:
     """Final vector ``(id, dead, <mode columns>)`` of several modes computed together."""
-    graph = prepare_graph(links, len(modes), hub_degree, broadcast_limit)
+    graph = prepare_graph(links, len(modes), hub_degree, broadcast_limit, n)
     try:
         ranks = iterate(graph, modes, iterations, on_round=on_round)
     finally:

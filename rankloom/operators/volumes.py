@@ -96,62 +96,68 @@ def volume_index(files: DataFrame) -> DataFrame:
     return records_from_entries(term_volume_entries(files))
 
 
-def entries_from_records(records: DataFrame) -> DataFrame:
-    return records.select("term", F.explode("volume_ids").alias("volume_id", "occurrences"))
+TERM = ("term",)
 
 
-def flat_from_records(records: DataFrame) -> DataFrame:
-    """Flat state ``(term, volume_id, occurrences, update_id, count)`` of records.
+def entries_from_records(records: DataFrame, keys=TERM) -> DataFrame:
+    return records.select(*keys, F.explode("volume_ids").alias("volume_id", "occurrences"))
+
+
+def flat_from_records(records: DataFrame, keys=TERM) -> DataFrame:
+    """Flat state ``(*keys, volume_id, occurrences, update_id, count)`` of records.
 
     ``update_id`` is the id of the update that set the entry (null for counted ones);
-    ``count`` sits on the rows that carry the term's record count (null elsewhere).
+    ``count`` sits on the rows that carry the key's record count (null elsewhere).
     """
-    return records.select("term", "count", F.explode("volume_ids").alias("volume_id", "occurrences")).select(
-        "term", "volume_id", F.col("occurrences").cast("bigint").alias("occurrences"),
+    return records.select(*keys, "count", F.explode("volume_ids").alias("volume_id", "occurrences")).select(
+        *keys, "volume_id", F.col("occurrences").cast("bigint").alias("occurrences"),
         F.lit(None).cast("bigint").alias("update_id"), F.col("count").cast("bigint").alias("count"))
 
 
-def latest_updates(updates: DataFrame) -> DataFrame:
-    """Per (term, volume): the value of the greatest update id (redelivered copies are identical)."""
-    return updates.groupBy("term", "volume_id").agg(
+def latest_updates(updates: DataFrame, keys=TERM) -> DataFrame:
+    """Per (key, volume): the value of the greatest update id (redelivered copies are identical)."""
+    return updates.groupBy(*keys, "volume_id").agg(
         F.max_by("value", "update_id").cast("bigint").alias("value"),
         F.max("update_id").cast("bigint").alias("update_id"))
 
 
-def upsert_entries(flat: DataFrame, updates: DataFrame) -> DataFrame:
+def upsert_entries(flat: DataFrame, updates: DataFrame, keys=TERM) -> DataFrame:
     """Apply updates to a flat state; an entry changes only for an update newer than the one that set it.
 
-    Keyed by (term, volume), so a term present in many volumes spreads over many keys,
+    Keyed by (key, volume), so a key present in many volumes spreads over many join keys,
     and applying the same updates twice, or an older batch late, changes nothing.
     """
-    latest = latest_updates(updates).select(
-        "term", "volume_id", F.col("value").alias("_value"), F.col("update_id").alias("_uid"))
-    merged = flat.join(latest, ["term", "volume_id"], "full")
+    latest = latest_updates(updates, keys).select(
+        *keys, "volume_id", F.col("value").alias("_value"), F.col("update_id").alias("_uid"))
+    merged = flat.join(latest, [*keys, "volume_id"], "full")
     newer = F.col("_uid").isNotNull() & (F.col("update_id").isNull() | (F.col("_uid") > F.col("update_id")))
     return merged.select(
-        "term", "volume_id",
+        *keys, "volume_id",
         F.when(newer, F.col("_value")).otherwise(F.col("occurrences")).alias("occurrences"),
         F.when(newer, F.col("_uid")).otherwise(F.col("update_id")).alias("update_id"),
         "count")
 
 
-def records_from_flat(flat: DataFrame) -> DataFrame:
-    """Records ``(term, count, volume_ids)``; a term known only from updates has count 0."""
-    return flat.groupBy("term").agg(
+def records_from_flat(flat: DataFrame, keys=TERM) -> DataFrame:
+    """Records ``(*keys, count, volume_ids)``; a key known only from updates has count 0."""
+    return flat.groupBy(*keys).agg(
         F.coalesce(F.max("count"), F.lit(0)).cast("bigint").alias("count"),
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("volume_id", "occurrences")))).alias("volume_ids"))
 
 
-def upsert_volumes(records: DataFrame, updates: DataFrame) -> DataFrame:
-    """Apply updates ``(update_id, term, volume_id, value)`` to records: later ids win, counts stay,
-    new terms start at 0, zero and negative values are stored as given."""
-    return records_from_flat(upsert_entries(flat_from_records(records), updates))
+def upsert_volumes(records: DataFrame, updates: DataFrame, keys=TERM) -> DataFrame:
+    """Apply updates ``(update_id, *keys, volume_id, value)`` to records ``(*keys, count, volume_ids)``.
+
+    Later update ids win, counts stay, new keys start at 0 with an empty map, and zero or
+    negative values are stored as given.
+    """
+    return records_from_flat(upsert_entries(flat_from_records(records, keys), updates, keys), keys)
 
 
-def volume_summary(records: DataFrame) -> DataFrame:
+def volume_summary(records: DataFrame, keys=TERM) -> DataFrame:
     """Per record: count, number of volumes and the text form ``count<TAB>n_volumes``."""
     n = F.size("volume_ids").cast("bigint")
-    return records.select("term", "count", n.alias("n_volumes"),
+    return records.select(*keys, "count", n.alias("n_volumes"),
                           F.concat_ws("\t", F.col("count").cast("string"), n.cast("string")).alias("summary"))
 
 

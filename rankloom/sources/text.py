@@ -86,14 +86,18 @@ def ranking_lines(ranking: DataFrame) -> DataFrame:
     return ranking.select(F.concat(F.col("title"), F.lit("\t"), java_double_text("rank")).alias("value"))
 
 
-def write_ranking(ranking: DataFrame, path: str) -> None:
-    """Write ``(position, title, rank)`` best first as one text file; an existing folder is an error.
+def write_ranking(ranking: DataFrame, path: str, single_file: bool = True) -> None:
+    """Write ``(position, title, rank)`` best first as ``title<TAB>rank`` text; an existing folder is an error.
 
-    The rows are sorted by a distributed range sort and the sorted partitions are
-    concatenated in order by a single writer task.
+    The rows are sorted by a distributed range sort. With ``single_file`` the sorted
+    partitions are concatenated in order by one writer task into one part file;
+    otherwise each sorted partition is its own part file, and the files in name order
+    hold the ranking in order (for rankings too large for one writer).
     """
-    ordered = ranking.orderBy("position")
-    ranking_lines(ordered).coalesce(1).write.mode("errorifexists").text(path)
+    lines = ranking_lines(ranking.orderBy("position"))
+    if single_file:
+        lines = lines.coalesce(1)
+    lines.write.mode("errorifexists").text(path)
 
 
 def read_ranking(spark: SparkSession, path: str) -> DataFrame:

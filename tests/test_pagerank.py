@@ -154,3 +154,10 @@ def test_plan_size_does_not_grow_with_rounds(spark):
     size = lambda df: len(df._jdf.queryExecution().optimizedPlan().toString())
     assert size(long) <= size(short) + 200
     assert "PythonUDF" not in long._jdf.queryExecution().executedPlan().toString()
+
+
+def test_caller_supplied_n_sets_start_and_teleport(spark):
+    links = links_of(spark, GRAPHS["all_dead"])
+    got = {r["id"]: r["rank"] for r in P.pagerank_taxed(links, 1, n=4).collect()}
+    # start 1/4 each, dead-end mass 1/2: (1-b)/4 + b * (1/2) / 4
+    assert got == pytest.approx({1: 0.15 / 4 + 0.85 * 0.125, 2: 0.15 / 4 + 0.85 * 0.125}, abs=1e-15)

@@ -117,3 +117,19 @@ def test_whole_files_skip_empty_and_hidden(spark, tmp_dir):
     assert set(rows) == {"a.txt", "b.bin", "c.gz"}
     assert rows["c.gz"][1] == gzip.compress(b"hello")
     assert rows["b.bin"] == (2, b"\x00\xff")
+
+
+def test_ranking_in_ordered_part_files(spark, tmp_dir):
+    ranking = spark.range(1, 2001).selectExpr("id AS position", "id", "concat('t', id) AS title",
+                                               "1.0 / id AS rank").repartition(7)
+    out = os.path.join(tmp_dir, "parts")
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        X.write_ranking(ranking, out, single_file=False)
+    finally:
+        spark.conf.set(key, before)
+    assert len([f for f in os.listdir(out) if f.startswith("part-")]) > 1
+    back = X.read_ranking(spark, out).orderBy("position").collect()
+    assert [(r["position"], r["title"]) for r in back] == [(i, f"t{i}") for i in range(1, 2001)]
