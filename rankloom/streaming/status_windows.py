@@ -61,9 +61,15 @@ def emitted(spark: SparkSession, out: str) -> DataFrame:
 
 
 def drain(spark: SparkSession, feed: DataFrame, out: str, lateness_hours: int = 6) -> DataFrame:
-    """All windows of a finished feed: the emitted ones plus those the watermark had not closed."""
+    """All windows of a finished feed: the emitted ones plus those the watermark had not closed.
+
+    Windows are closed in watermark order, so every window starting at or before the
+    latest emitted one is already final; only the rows after it are counted again.
+    """
     done = emitted(spark, out)
-    rest = status_windows(feed, lateness_hours).join(
+    last = done.agg(F.max("window_start").alias("t")).first()["t"]
+    tail = feed if last is None else feed.where(F.col("crawled_at") >= F.lit(last) + F.expr("INTERVAL 1 HOUR"))
+    rest = status_windows(tail, lateness_hours).join(
         done.select("window_start", "status"), ["window_start", "status"], "left_anti")
     return done.unionByName(rest)
 
