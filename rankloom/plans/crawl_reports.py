@@ -21,6 +21,7 @@ def merge_page_crawls(spark: SparkSession, folder: str, store_root: str | None =
     """Fold the whole feed into the stored link-list table and return the live pages."""
     store = CrawlStore(spark, store_root or scratch_path(spark, "crawl-store"))
     store.apply(T.page_crawls(spark, folder), "full-feed")
+    store.compact()
     return store.live_links()
 
 

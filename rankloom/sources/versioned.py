@@ -39,6 +39,10 @@ class VersionedTable:
         log = self._log()
         return max(log, key=lambda r: r["seq"])["path"] if log else None
 
+    def current_tag(self) -> str | None:
+        log = self._log()
+        return max(log, key=lambda r: r["seq"])["tag"] if log else None
+
     def current(self) -> DataFrame | None:
         path = self.current_path()
         return None if path is None else self.spark.read.parquet(path)
@@ -86,8 +90,12 @@ class CommittedAppends:
         entry.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
         return True
 
-    def read(self) -> DataFrame:
-        paths = [r["path"] for r in self._log()]
+    def max_seq(self) -> int:
+        return max((r["seq"] for r in self._log()), default=0)
+
+    def read(self, after: int = 0) -> DataFrame:
+        """Every committed append, or only those with a sequence number above ``after``."""
+        paths = [r["path"] for r in self._log() if r["seq"] > after]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)

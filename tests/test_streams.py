@@ -29,7 +29,27 @@ def test_replayed_batch_changes_nothing(spark, tmp_dir):
     assert {r["page_id"]: r["outlinks"] for r in store.live_links().collect()} == {5: [3]}
     assert sorted((r["crawl_id"], r["reason"]) for r in store.quarantine().collect()) == [
         (3, "null_crawled_at"), (4, "bad_outlinks")]
-    assert len(store.state.tags()) == 1
+    assert len(store.deltas.tags()) == 1
+
+
+def test_compaction_keeps_the_latest_fetch_per_page(spark, tmp_dir):
+    store = CrawlStore(spark, os.path.join(tmp_dir, "store"), compact_every=2)
+    batches = [
+        [row(1, 5, T0, T0, links="1"), row(2, 6, T0, T0, links="2")],
+        [row(3, 5, T0 + timedelta(hours=2), T0, links="3"), row(4, 6, T0 + timedelta(hours=1), T0, status=410)],
+        [row(5, 5, T0 + timedelta(hours=1), T0, links="9"), row(6, 6, T0 - timedelta(hours=1), T0, links="8"),
+         row(7, 7, T0, T0, links="")],
+    ]
+    for i, rows in enumerate(batches):
+        store.apply(feed(spark, rows), f"b{i}")
+    assert store.state.current_tag() == "upto-2"
+    assert store.deltas.read(after=2).count() == 3
+    assert {r["page_id"]: r["outlinks"] for r in store.live_links().collect()} == {5: [3], 7: []}
+    store.compact()
+    assert store.state.current_tag() == "upto-3"
+    every = C.merge_page_crawls(feed(spark, [r for rows in batches for r in rows]))
+    assert {r["page_id"]: r["outlinks"] for r in store.live_links().collect()} == {
+        r["page_id"]: r["outlinks"] for r in every.collect()}
 
 
 def test_committed_appends_skip_a_known_tag(spark, tmp_dir):
