@@ -4,8 +4,8 @@
   micro-batch's files are tokenised and their ``(term, volume_id, occurrences)``
   entries appended under the batch id. The file source reads every file once, and a
   committed batch id is never appended again, so each file counts once across stops.
-* Updates: the correction feed read as a stream; each micro-batch is merged into the
-  flat records state, where an entry changes only for a newer update id, so
+* Updates: the correction feed read as a stream; each micro-batch is appended to a
+  :class:`VolumeStore`, where an entry changes only for a newer update id, so
   redelivered rows or whole batches change nothing.
 """
 
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rankloom.operators import volumes as V
-from rankloom.sources.versioned import CommittedAppends, VersionedTable
+from rankloom.operators.volume_store import VolumeStore
+from rankloom.sources.versioned import CommittedAppends
 
 BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 ENTRY_SCHEMA = "term STRING, volume_id STRING, occurrences BIGINT"
@@ -56,23 +57,17 @@ def index_records(spark: SparkSession, entries_root: str) -> DataFrame:
     return V.records_from_entries(entry_table(spark, entries_root).read())
 
 
-def start_updates(spark: SparkSession, watch: str, state: VersionedTable, checkpoint: str,
+def start_updates(spark: SparkSession, watch: str, store: VolumeStore, checkpoint: str,
                   available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
-    """Merge the correction feed into the flat records state, micro-batch by micro-batch."""
+    """Merge the correction feed into the stored records, micro-batch by micro-batch."""
     reader = spark.readStream.schema(UPDATE_SCHEMA).format("parquet")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     updates = reader.load(watch)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        tag = f"updates-{batch_id}"
-        if tag not in state.tags():
-            state.commit(V.upsert_entries(state.current(), batch), tag)
+        store.apply(batch, f"updates-{batch_id}")
 
     writer = updates.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
-
-
-def records(state: VersionedTable) -> DataFrame:
-    return V.records_from_flat(state.current())

@@ -103,3 +103,17 @@ def test_link_ingest_quarantines_and_reads_new_files_once(spark, tmp_dir):
     assert sorted((r["id"], r["outlinks"]) for r in link_ingest.adjacency(spark, paths).collect()) == [
         (1, [2, 3]), (2, []), (3, [1])]
     assert [r["line"] for r in link_ingest.quarantined(spark, paths).collect()] == ["not a line"]
+
+
+def test_volume_store_ignores_replayed_and_older_updates(spark, tmp_dir):
+    from rankloom.operators.volume_store import VolumeStore
+
+    schema = "update_id BIGINT, batch_id BIGINT, term STRING, volume_id STRING, value BIGINT, sent_at TIMESTAMP"
+    store = VolumeStore(spark, os.path.join(tmp_dir, "vol"), compact_every=2)
+    store.initialize(spark.createDataFrame([("x", 5, {"a": 5})], "term STRING, count BIGINT, volume_ids MAP<STRING,BIGINT>"))
+    newer = spark.createDataFrame([(9, 2, "x", "a", -1, T0), (10, 2, "y", "b", 0, T0)], schema)
+    older = spark.createDataFrame([(3, 1, "x", "a", 7, T0), (4, 1, "x", "c", 2, T0)], schema)
+    for tag, batch in (("b2", newer), ("b1", older), ("b1", older), ("b1-again", older)):
+        store.apply(batch, tag)
+    got = {r["term"]: (r["count"], dict(r["volume_ids"])) for r in store.records().collect()}
+    assert got == {"x": (5, {"a": -1, "c": 2}), "y": (0, {"b": 0})}
