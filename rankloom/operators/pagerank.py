@@ -336,3 +336,43 @@ def rounds_trace(links: DataFrame, iterations: int = DEFAULT_ITERATIONS, **kw) -
     run_modes(links, [IDEAL, TAXED], iterations, on_round=trace.append, **kw)
     return trace
 
+
+
+def convergence(links: DataFrame, iterations: int = DEFAULT_ITERATIONS, modes: Sequence[Mode] = (IDEAL, TAXED),
+                **kw) -> DataFrame:
+    """Per mode and round k >= 1: how far the vector moved from round k-1.
+
+    Rows ``(mode, round, l1_change, max_change)``: the sum and the largest of
+    ``|r_k(v) - r_{k-1}(v)|`` over ids in either vector (an id missing from one vector
+    counts as rank 0 there). Every round's vector is kept from the loop's own
+    checkpoints, and all rounds are compared in one join keyed by ``(round, id)``.
+    """
+    names = [m.name for m in modes]
+    kept: list[DataFrame] = []
+
+    def keep(df: DataFrame, k: int) -> DataFrame:
+        out = cut_lineage(df)
+        kept.append(out.select(F.lit(k).cast("bigint").alias("round"), "id", *names))
+        return out
+
+    graph = prepare_graph(links, len(modes), **kw)
+    try:
+        iterate(graph, modes, iterations, cut=keep)
+    finally:
+        graph.release()
+    rounds = kept[0]
+    for part in kept[1:]:
+        rounds = rounds.unionByName(part)
+    previous = rounds.select((F.col("round") + 1).alias("round"), "id", *[F.col(c).alias(f"_prev_{c}") for c in names])
+    paired = rounds.join(previous, ["round", "id"], "full").where(F.col("round").between(1, iterations))
+    parts = []
+    for c in names:
+        present = F.col(c).isNotNull() | F.col(f"_prev_{c}").isNotNull()
+        diff = F.when(present, F.abs(F.coalesce(F.col(c), F.lit(0.0)) - F.coalesce(F.col(f"_prev_{c}"), F.lit(0.0))))
+        parts.append(paired.groupBy("round").agg(
+            F.lit(c).alias("mode"), F.coalesce(F.sum(diff), F.lit(0.0)).alias("l1_change"),
+            F.coalesce(F.max(diff), F.lit(0.0)).alias("max_change")).select("mode", "round", "l1_change", "max_change"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

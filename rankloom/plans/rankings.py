@@ -139,3 +139,8 @@ def labelled_ranks(spark: SparkSession, folder: str) -> DataFrame:
 def ordered_ideal_ranks(spark: SparkSession, folder: str) -> DataFrame:
     """The labelled ideal vector with positions: best first, ties by ascending id."""
     return ideal_ranking(spark, folder)
+
+
+def rank_convergence(spark: SparkSession, folder: str) -> DataFrame:
+    """Per mode and round, the L1 and largest change from the previous round's vector."""
+    return P.convergence(T.links(spark, folder))

@@ -86,3 +86,24 @@ def test_term_volume_entries_are_the_flat_index(spark, data_root):
     got = Counter({(r["term"], r["volume_id"]): r["occurrences"]
                    for r in volume_reports.term_volume_entries(spark, folder).collect()})
     assert got == want
+
+
+def _convergence_sql(mode_sql):
+    body = mode_sql
+    steps = " UNION ALL ".join(
+        f"SELECT {j} AS round, sum(abs(coalesce(a.rank, 0) - coalesce(b.rank, 0))) AS l1, "
+        f"max(abs(coalesce(a.rank, 0) - coalesce(b.rank, 0))) AS mx "
+        f"FROM r{j} a FULL JOIN r{j - 1} b USING (id)" for j in range(1, 26))
+    return body + steps
+
+
+def test_convergence_matches_sql(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    got = {(r["mode"], r["round"]): (r["l1_change"], r["max_change"])
+           for r in rankings.rank_convergence(spark, folder).collect()}
+    assert len(got) == 50
+    for mode, vec in (("ideal", RS.IDEAL_VECTOR), ("taxed", RS.TAXED_VECTOR)):
+        for r in duck(folder, _convergence_sql(vec)):
+            l1, mx = got[(mode, r["round"])]
+            assert l1 == pytest.approx(r["l1"] or 0.0, rel=1e-9, abs=1e-15)
+            assert mx == pytest.approx(r["mx"] or 0.0, rel=1e-9, abs=1e-15)
