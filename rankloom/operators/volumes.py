@@ -197,3 +197,16 @@ def approx_term_volumes(files: DataFrame) -> DataFrame:
     return occ.groupBy("term").agg(
         F.count(F.lit(1)).cast("bigint").alias("count"),
         F.greatest(F.lit(1), F.approx_count_distinct("volume_id", rsd=0.01)).cast("bigint").alias("n_volumes_estimate"))
+
+
+def term_growth_by_day(files: DataFrame) -> DataFrame:
+    """Per term and UTC day of file modification: occurrences in the volumes modified that day.
+
+    Rows ``(term, day, occurrences, volumes)``; summing occurrences over days gives the
+    term's count in the index. Entries are joined to their file's day on the path, so a
+    term present in many volumes spreads over many join keys.
+    """
+    days = files.select(F.col("path").alias("volume_id"), F.to_date("modified").alias("day"))
+    entries = term_volume_entries(files).join(days, "volume_id", "inner")
+    return entries.groupBy("term", "day").agg(
+        F.sum("occurrences").cast("bigint").alias("occurrences"), F.count(F.lit(1)).cast("bigint").alias("volumes"))

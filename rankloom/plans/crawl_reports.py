@@ -77,3 +77,21 @@ def export_link_file(spark: SparkSession, folder: str, out: str | None = None) -
 def crawl_status_windows_batch(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly status counts computed over the whole feed at once (the batch form of the stream)."""
     return C.status_windows(T.page_crawls(spark, folder))
+
+
+def crawl_rank_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Each titled page's taxed rank and place on the links file next to those on the crawl graph.
+
+    One row per id in either ranking: ``id, title, file_rank, file_position, crawl_rank,
+    crawl_position`` (null where a page is missing from one), and ``position_change`` =
+    crawl_position - file_position when both exist.
+    """
+    titles = T.titles(spark, folder)
+    on_file = order_by_rank(attach_titles(P.pagerank_taxed(T.links(spark, folder).select("id", "outlinks")), titles))
+    on_crawl = order_by_rank(attach_titles(P.pagerank_taxed(crawl_links(spark, folder)), titles))
+    joined = (on_file.select("id", "title", F.col("rank").alias("file_rank"), F.col("position").alias("file_position"))
+              .join(on_crawl.select("id", F.col("title").alias("_t"), F.col("rank").alias("crawl_rank"),
+                                    F.col("position").alias("crawl_position")), "id", "full"))
+    return joined.select(
+        "id", F.coalesce("title", "_t").alias("title"), "file_rank", "file_position", "crawl_rank", "crawl_position",
+        (F.col("crawl_position") - F.col("file_position")).alias("position_change"))

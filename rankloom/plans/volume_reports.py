@@ -74,3 +74,8 @@ def term_volume_counts(spark: SparkSession, folder: str) -> DataFrame:
 def upserted_volume_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The correction feed applied to those records with the map-form upsert."""
     return V.upsert_volumes(term_volume_counts(spark, folder), T.volume_updates(spark, folder))
+
+
+def volume_term_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Per term and day of file modification, the occurrences added by the volumes of that day."""
+    return V.term_growth_by_day(T.volume_files(spark, folder))

@@ -107,3 +107,44 @@ def test_convergence_matches_sql(spark, data_root):
             l1, mx = got[(mode, r["round"])]
             assert l1 == pytest.approx(r["l1"] or 0.0, rel=1e-9, abs=1e-15)
             assert mx == pytest.approx(r["mx"] or 0.0, rel=1e-9, abs=1e-15)
+
+
+def test_crawl_rank_drift_joins_both_rankings(spark, data_root):
+    from rankloom.plans import crawl_reports
+
+    folder = f"{data_root}/sf0.001"
+    drift = {r["id"]: r for r in crawl_reports.crawl_rank_drift(spark, folder).collect()}
+    on_file = {r["id"]: r for r in rankings.taxed_ranking(spark, folder).collect()}
+    on_crawl = {r["id"]: r for r in crawl_reports.crawl_graph_ranking(spark, folder).collect()}
+    assert set(drift) == set(on_file) | set(on_crawl)
+    for i, r in drift.items():
+        f, c = on_file.get(i), on_crawl.get(i)
+        assert r["file_position"] == (f["position"] if f else None)
+        assert r["crawl_position"] == (c["position"] if c else None)
+        assert r["title"] == (f or c)["title"]
+        assert r["position_change"] == (c["position"] - f["position"] if f and c else None)
+
+
+def test_term_growth_by_day_matches_python(spark, data_root):
+    import gzip
+    import re
+
+    import pandas as pd
+
+    folder = f"{data_root}/odd"
+    files = pd.read_parquet(f"{folder}/volume_files.parquet")
+    want = Counter()
+    vols = Counter()
+    for path, length, content, modified in zip(files["path"], files["length"], files["content"], files["modified"]):
+        name = path.rsplit("/", 1)[-1]
+        if length == 0 or name[:1] in "_." or not re.search(r"\.txt(\.gz)?$", name):
+            continue
+        raw = gzip.decompress(content) if name.endswith(".gz") else bytes(content)
+        day = pd.Timestamp(modified).tz_convert("UTC").date() if pd.Timestamp(modified).tzinfo else pd.Timestamp(modified).date()
+        counts = Counter(t for t in re.split("[ \n]+", raw.decode("utf-8", errors="replace")) if t)
+        for term, n in counts.items():
+            want[(term, day)] += n
+            vols[(term, day)] += 1
+    got = {(r["term"], r["day"]): (r["occurrences"], r["volumes"])
+           for r in volume_reports.volume_term_growth(spark, folder).collect()}
+    assert got == {k: (want[k], vols[k]) for k in want}
