@@ -41,7 +41,7 @@ class CrawlStore:
         return int(tag.split("-", 1)[1]) if tag else 0
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        if tag in self.deltas.tags():
+        if self.deltas.has_tag(tag):
             return
         self.rejected.append(C.quarantine(batch), tag)
         self.deltas.append(C.winners(C.accepted(batch)).select(*C.STATE_COLUMNS), tag)

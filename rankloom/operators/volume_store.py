@@ -36,7 +36,7 @@ class VolumeStore:
             self.state.commit(V.flat_from_records(records), "upto-0")
 
     def apply(self, updates: DataFrame, tag: str) -> None:
-        if tag in self.deltas.tags():
+        if self.deltas.has_tag(tag):
             return
         latest = V.latest_updates(updates).select("update_id", "term", "volume_id", "value")
         self.deltas.append(latest, tag)

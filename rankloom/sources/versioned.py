@@ -9,6 +9,10 @@ Writers never overwrite or delete: a new version goes to a fresh folder and beco
 current when its commit row is appended. A job that stops between the two leaves an
 unreferenced folder and nothing else. ``tag`` lets a caller skip work it already
 committed (for example a micro-batch id replayed after a restart).
+
+The commit log is queried with filters and aggregates (is this tag committed, what is
+the latest entry, which entries follow a sequence number), so a long-running stream
+never pulls its whole history to the driver.
 """
 
 from __future__ import annotations
@@ -16,32 +20,71 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 _LOG_SCHEMA = "seq BIGINT, tag STRING, path STRING"
 
 
-class VersionedTable:
-    def __init__(self, spark: SparkSession, root: str):
+class CommitLog:
+    """Append-only ``(seq, tag, path)`` rows under one folder."""
+
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.path = path
 
-    def _log(self) -> list:
+    def _frame(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/_commits").collect()
+            return self.spark.read.schema(_LOG_SCHEMA).parquet(self.path)
         except AnalysisException:
+            return None
+
+    def has(self, tag: str) -> bool:
+        log = self._frame()
+        return log is not None and log.where(F.col("tag") == tag).limit(1).count() > 0
+
+    def tags(self) -> set[str]:
+        log = self._frame()
+        return set() if log is None else {r["tag"] for r in log.select("tag").distinct().collect()}
+
+    def latest(self) -> Row | None:
+        log = self._frame()
+        return None if log is None else log.orderBy(F.col("seq").desc()).limit(1).first()
+
+    def max_seq(self) -> int:
+        log = self._frame()
+        return 0 if log is None else int(log.agg(F.max("seq")).first()[0] or 0)
+
+    def paths_after(self, seq: int) -> list[str]:
+        log = self._frame()
+        if log is None:
             return []
+        return [r["path"] for r in log.where(F.col("seq") > seq).orderBy("seq").select("path").collect()]
+
+    def append(self, tag: str, path: str) -> None:
+        entry = self.spark.createDataFrame([(self.max_seq() + 1, tag, path)], _LOG_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(self.path)
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.log = CommitLog(spark, f"{self.root}/_commits")
 
     def tags(self) -> set[str]:
-        return {r["tag"] for r in self._log()}
+        return self.log.tags()
+
+    def has_tag(self, tag: str) -> bool:
+        return self.log.has(tag)
 
     def current_path(self) -> str | None:
-        log = self._log()
-        return max(log, key=lambda r: r["seq"])["path"] if log else None
+        row = self.log.latest()
+        return None if row is None else row["path"]
 
     def current_tag(self) -> str | None:
-        log = self._log()
-        return max(log, key=lambda r: r["seq"])["tag"] if log else None
+        row = self.log.latest()
+        return None if row is None else row["tag"]
 
     def current(self) -> DataFrame | None:
         path = self.current_path()
@@ -49,12 +92,9 @@ class VersionedTable:
 
     def commit(self, df: DataFrame, tag: str) -> DataFrame:
         """Write ``df`` as the new current version and return a plan reading it."""
-        log = self._log()
-        seq = 1 + max((r["seq"] for r in log), default=0)
         path = f"{self.root}/v-{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(path)
-        entry = self.spark.createDataFrame([(seq, tag, path)], _LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+        self.log.append(tag, path)
         return self.spark.read.parquet(path)
 
 
@@ -69,33 +109,28 @@ class CommittedAppends:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
-
-    def _log(self) -> list:
-        try:
-            return self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/_commits").collect()
-        except AnalysisException:
-            return []
+        self.log = CommitLog(spark, f"{self.root}/_commits")
 
     def tags(self) -> set[str]:
-        return {r["tag"] for r in self._log()}
+        return self.log.tags()
+
+    def has_tag(self, tag: str) -> bool:
+        return self.log.has(tag)
+
+    def max_seq(self) -> int:
+        return self.log.max_seq()
 
     def append(self, df: DataFrame, tag: str) -> bool:
-        log = self._log()
-        if tag in {r["tag"] for r in log}:
+        if self.log.has(tag):
             return False
         path = f"{self.root}/a-{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(path)
-        seq = 1 + max((r["seq"] for r in log), default=0)
-        entry = self.spark.createDataFrame([(seq, tag, path)], _LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+        self.log.append(tag, path)
         return True
 
-    def max_seq(self) -> int:
-        return max((r["seq"] for r in self._log()), default=0)
-
     def read(self, after: int = 0) -> DataFrame:
         """Every committed append, or only those with a sequence number above ``after``."""
-        paths = [r["path"] for r in self._log() if r["seq"] > after]
+        paths = self.log.paths_after(after)
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
