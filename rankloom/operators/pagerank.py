@@ -32,10 +32,13 @@ Physical plan per round:
 from __future__ import annotations
 
 import uuid
+import warnings
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -159,7 +162,15 @@ def prepare_graph(links: DataFrame, n_modes: int = 1, hub_degree: int = DEFAULT_
         edges.count()
         persisted.append(edges)
     else:
-        edges, pages, tables = _bucketed(spark, edges, pages)
+        try:
+            edges, pages, tables = _bucketed(spark, edges, pages)
+        except (AnalysisException, Py4JJavaError) as err:
+            # A catalog that refuses new tables: keep the salted edges, partitioned once and
+            # persisted; rounds then also shuffle the edges, but no list sits in one task.
+            warnings.warn(f"bucketed edge table unavailable, edges are shuffled each round: {err}")
+            edges = edges.repartition(shuffle_partitions(spark), "src", "salt").persist(StorageLevel.MEMORY_AND_DISK)
+            edges.count()
+            persisted.append(edges)
     links.unpersist()
     return PreparedGraph(edges, pages, n, n_ids, broadcast_ranks, persisted, tables)
 

@@ -161,3 +161,15 @@ def test_caller_supplied_n_sets_start_and_teleport(spark):
     got = {r["id"]: r["rank"] for r in P.pagerank_taxed(links, 1, n=4).collect()}
     # start 1/4 each, dead-end mass 1/2: (1-b)/4 + b * (1/2) / 4
     assert got == pytest.approx({1: 0.15 / 4 + 0.85 * 0.125, 2: 0.15 / 4 + 0.85 * 0.125}, abs=1e-15)
+
+
+def test_refused_catalog_falls_back_to_partitioned_edges(spark, monkeypatch):
+    from pyspark.errors import AnalysisException
+
+    def refuse(*args, **kwargs):
+        raise AnalysisException(message="table creation refused")
+
+    monkeypatch.setattr(P, "_bucketed", refuse)
+    with pytest.warns(UserWarning, match="bucketed edge table unavailable"):
+        got = run(spark, GRAPHS["multi"], "taxed", 25, broadcast_limit=-1, hub_degree=1)
+    assert got == pytest.approx(AFTER_25[("multi", "taxed")], abs=1e-11)
