@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rankloom.operators import volumes as V
 from rankloom.session import scratch_path
 from rankloom.sources import tables as T
-from rankloom.operators.volume_store import VolumeStore
+from rankloom.sources.versioned import VersionedTable
 
 
 def volume_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,19 +42,22 @@ def volume_files_skipped(spark: SparkSession, folder: str) -> DataFrame:
     return V.skip_reason(T.volume_files(spark, folder))
 
 
-def stored_records(spark: SparkSession, folder: str, root: str | None = None) -> VolumeStore:
-    """Store the volume index as the starting state of a records store."""
-    store = VolumeStore(spark, root or scratch_path(spark, "volume-records"))
-    store.initialize(V.volume_index(T.volume_files(spark, folder)))
-    return store
+def stored_records(spark: SparkSession, folder: str, root: str | None = None) -> VersionedTable:
+    """Write the volume index, in flat form, as the first version of a stored records table."""
+    table = VersionedTable(spark, root or scratch_path(spark, "volume-records"))
+    table.commit(V.flat_from_records(V.volume_index(T.volume_files(spark, folder))), "index")
+    return table
 
 
 def apply_volume_updates(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Merge the whole correction feed into the stored records table; return the new records."""
-    store = stored_records(spark, folder, root)
-    store.apply(T.volume_updates(spark, folder), "feed")
-    store.compact()
-    return store.records()
+    """Merge the whole correction feed into the stored records table; return the new records.
+
+    A one-shot merge writes the next version directly; streams use
+    :class:`~rankloom.operators.volume_store.VolumeStore`, which appends per-batch deltas.
+    """
+    table = stored_records(spark, folder, root)
+    merged = table.commit(V.upsert_entries(table.current(), T.volume_updates(spark, folder)), "updates")
+    return V.records_from_flat(merged)
 
 
 def volume_summary(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
