@@ -173,3 +173,23 @@ def status_windows(crawls: DataFrame, lateness_hours: int = 6) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("_n")))
     return per_page.groupBy("window_start", "status").agg(
         F.sum("_n").cast("bigint").alias("crawls"), F.count(F.lit(1)).cast("bigint").alias("pages"))
+
+
+def fetch_latency(crawls: DataFrame, lateness_hours: int = 6, accuracy: int = 10_000) -> DataFrame:
+    """Per fetcher and UTC hour of fetch: how long fetches took to reach the feed.
+
+    Rows ``(fetcher, window_start, fetches, p50_delay_s, p99_delay_s, max_delay_s,
+    late_fetches)`` over distinct fetches with a fetch time; the delay is received_at minus
+    crawled_at in seconds (negative when the fetcher's clock runs ahead) and a fetch is
+    late when it exceeds ``lateness_hours``. Quantiles are approximate (percentile_approx).
+    """
+    fetches = distinct_fetches(crawls).where(F.col("crawled_at").isNotNull())
+    delay = (F.unix_micros("received_at") - F.unix_micros("crawled_at")) / F.lit(1e6)
+    timed = fetches.select("fetcher", F.window("crawled_at", "1 hour").start.alias("window_start"),
+                           delay.alias("delay_s"))
+    return timed.groupBy("fetcher", "window_start").agg(
+        F.count(F.lit(1)).cast("bigint").alias("fetches"),
+        F.percentile_approx("delay_s", 0.5, accuracy).alias("p50_delay_s"),
+        F.percentile_approx("delay_s", 0.99, accuracy).alias("p99_delay_s"),
+        F.max("delay_s").alias("max_delay_s"),
+        F.count_if(F.col("delay_s") > lateness_hours * 3600).cast("bigint").alias("late_fetches"))

@@ -95,3 +95,8 @@ def crawl_rank_drift(spark: SparkSession, folder: str) -> DataFrame:
     return joined.select(
         "id", F.coalesce("title", "_t").alias("title"), "file_rank", "file_position", "crawl_rank", "crawl_position",
         (F.col("crawl_position") - F.col("file_position")).alias("position_change"))
+
+
+def crawl_fetch_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per fetcher and hour, the delay between fetch and arrival, to size the stream's lateness bound."""
+    return C.fetch_latency(T.page_crawls(spark, folder))

@@ -108,3 +108,24 @@ def test_damping_sweep_contains_the_taxed_vector(spark, data_root):
     sweep = rankings.taxed_damping_sweep(spark, folder).where("damping = 0.85").collect()
     taxed = {r["id"]: r["rank"] for r in P.pagerank_taxed(T.links(spark, folder)).collect()}
     assert {r["id"]: r["rank"] for r in sweep} == pytest.approx(taxed, rel=1e-12)
+
+
+def test_fetch_latency_matches_pandas(spark, data_root):
+    folder = f"{data_root}/odd"
+    feed = pd.read_parquet(f"{folder}/page_crawls.parquet").drop_duplicates("crawl_id")
+    groups = {}
+    for fetcher, crawled, received in zip(feed["fetcher"], feed["crawled_at"], feed["received_at"]):
+        if pd.isna(crawled):
+            continue
+        key = (None if pd.isna(fetcher) else fetcher, crawled.tz_convert("UTC").floor("h").tz_localize(None))
+        groups.setdefault(key, []).append((received - crawled).total_seconds())
+    got = {(r["fetcher"], pd.Timestamp(r["window_start"])): r
+           for r in crawl_reports.crawl_fetch_latency(spark, folder).collect()}
+    assert set(got) == set(groups)
+    for key, delays in groups.items():
+        r = got[key]
+        assert r["fetches"] == len(delays)
+        assert r["max_delay_s"] == pytest.approx(max(delays))
+        assert r["late_fetches"] == sum(d > 6 * 3600 for d in delays)
+        assert min(delays) - 1e-6 <= r["p50_delay_s"] <= max(delays) + 1e-6
+        assert min(delays) - 1e-6 <= r["p99_delay_s"] <= max(delays) + 1e-6
