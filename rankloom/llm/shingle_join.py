@@ -30,7 +30,9 @@ BUCKET_BITS = 20
 CHUNKS = 64
 #: Cost of comparing two texts, in visited list entries.
 COMPARE_COST = 50
-MEMBERS_PER_TASK_GROUP = 500
+PARTNERS_PER_STREAM = 500
+#: Ids of documents to compare are broadcast up to this many rows (32 MB) and joined by a shuffle beyond.
+BROADCAST_ROWS = 1_000_000
 
 
 def sets_of(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -170,18 +172,21 @@ def shared_lists(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
     return docs.sparkSession.read.parquet(path)
 
 
-def compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those of ``pairs (a, b)`` whose texts link. ``texts`` has ``(id, text)``.
+def compare(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """Those of ``pairs (a, b)`` of document ids whose whole texts link.
 
     Each ``a`` is read once for up to 500 partners, which follow it in a sorted stream.
     """
     pairs = cut_lineage(pairs)
-    salts = pairs.groupBy("a").agg(F.ceil(F.count("*") / MEMBERS_PER_TASK_GROUP).cast("int").alias("salts"))
-    salted = pairs.join(salts, "a").withColumn("salt", F.pmod(F.xxhash64("b"), "salts").cast("int"))
-    heads = (salts.join(texts.toDF("a", "text"), "a")
-             .select("a", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"),
-                     F.lit(None).cast("long").alias("b"), "text"))
-    members = salted.join(texts.toDF("b", "text"), "b").select("a", "salt", "b", "text")
+    salts = pairs.groupBy("a").agg(F.ceil(F.count("*") / PARTNERS_PER_STREAM).cast("int").alias("salts"))
+    heads = salts.select(F.col("a").alias("doc_id"), "a",
+                         F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"),
+                         F.lit(None).cast("long").alias("b"))
+    members = pairs.join(salts, "a").select(F.col("b").alias("doc_id"), "a",
+                                            F.pmod(F.xxhash64("b"), "salts").cast("int").alias("salt"), "b")
+    roles = cut_lineage(heads.unionByName(members))
+    if roles.count() <= BROADCAST_ROWS:
+        roles = F.broadcast(roles)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         head = np.zeros(0, np.uint64)
@@ -198,9 +203,10 @@ def compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in linked], pa.int64()) for k in (0, 1)],
                                                  ["a", "b"])
 
-    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return cut_lineage(heads.unionByName(members).repartition(parts, "a", "salt")
-                       .sortWithinPartitions("a", "salt", F.col("b").asc_nulls_first()).mapInArrow(run, "a long, b long"))
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return cut_lineage(docs.select("doc_id", "text").join(roles, "doc_id").select("a", "salt", "b", "text")
+                       .repartition(parts, "a", "salt").sortWithinPartitions("a", "salt", F.col("b").asc_nulls_first())
+                       .mapInArrow(run, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -215,16 +221,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     lists = shared_lists(docs, frequency_ranks(stored.where("chunk IS NOT NULL").select("chunk", "counts")))
     classes = cut_lineage(rows.where("n_shingles > 0").groupBy("set_id", "set_check")
                           .agg(F.min("doc_id").alias("id")))
-    ids = classes.select("set_id", "id")
-    led = lists.where("set_id <> leader").select("leader", "set_id").distinct()
-    first = cut_lineage(led.join(ids.toDF("leader", "a"), "leader").join(ids.toDF("set_id", "b"), "set_id")
-                        .select("a", "b"))
-    listed = lists.select("set_id").distinct().join(ids, "set_id").select(F.col("id").alias("doc_id"))
-    path = scratch_path(docs.sparkSession, "candidates")
-    docs.select("doc_id", "text").join(listed, "doc_id", "left_semi").write.option("compression", "zstd").parquet(path)
-    texts = docs.sparkSession.read.parquet(path)
-    links = compare(first, texts)
-    links = links.unionByName(compare(remaining_pairs(lists, ids, connected_components(links)), texts))
+    listed = (lists.join(classes.select("set_id", "id"), "set_id")
+              .select("token", "id", "n", F.expr(f"n - (n * {PERCENT} + 99) DIV 100 + level").alias("listed")))
+    leaders = classes.select(F.col("set_id").alias("leader"), F.col("id").alias("a"))
+    first = (lists.where("set_id <> leader").select("leader", "set_id").distinct().join(leaders, "leader")
+             .join(classes.select("set_id", F.col("id").alias("b")), "set_id").select("a", "b"))
+    links = compare(promising(first.join(side(listed, "a"), "a").join(side(listed, "b"), ["token", "b"])), docs)
+    links = links.unionByName(compare(promising(pairs_between_groups(listed, connected_components(links))), docs))
     groups = connected_components(links)
     named = (classes.join(groups, classes["id"] == groups["node"], "left")
              .select("set_id", "set_check", F.coalesce("component", "id").alias("component_id")))
@@ -232,24 +235,38 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
-def remaining_pairs(lists: DataFrame, ids: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs in different groups that share enough prefix shingles and are of fitting size.
+def side(listed: DataFrame, name: str, *more) -> DataFrame:
+    """List entries as one side of a pair: ``(token, <name>, n_<name>, listed_<name>)`` and ``more``."""
+    return listed.select("token", *more, F.col("id").alias(name), F.col("n").alias(f"n_{name}"),
+                         F.col("listed").alias(f"listed_{name}"))
+
+
+def promising(meetings: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` that share enough prefix shingles, from a row for each one that they share.
+
+    Linked sets of n and m shingles share at least c = 80 (n + m) / 180. Of the two prefixes, one ends first
+    in the global order; what its set shares with the other is shared inside both prefixes or lies behind
+    it, so l listed of n shingles must include c - (n - l) shared ones.
+    """
+    common = f"((n_a + n_b) * {PERCENT} + {99 + PERCENT}) DIV {100 + PERCENT}"
+    needed = F.expr(f"least({common} - n_a + listed_a, {common} - n_b + listed_b)")
+    return (meetings.groupBy("a", "b").agg(F.count("*").alias("shared"), F.first(needed).alias("needed"))
+            .where("shared >= needed").select("a", "b"))
+
+
+def pairs_between_groups(listed: DataFrame, groups: DataFrame) -> DataFrame:
+    """Meetings in a list of documents from different groups and of fitting sizes.
 
     Groups are paired per list before their members are, so members of one group never meet.
     """
-    grouped = ids.join(groups, ids["id"] == groups["node"], "left").select(
-        "set_id", "id", F.coalesce("component", "id").alias("grp"))
-    members = lists.drop("leader").join(grouped, "set_id").drop("set_id")
-    mixed_lists = members.groupBy("token").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low < high")
-    members = cut_lineage(members.join(mixed_lists.select("token"), "token", "left_semi"))
+    members = listed.join(groups, listed["id"] == groups["node"], "left").withColumn(
+        "grp", F.coalesce("component", "id")).select("token", "grp", "id", "n", "listed")
+    several = members.groupBy("token").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low < high")
+    members = cut_lineage(members.join(several.select("token"), "token", "left_semi"))
     spans = members.groupBy("token", "grp").agg(F.min("n").alias("low"), F.max("n").alias("high"))
-    other = spans.toDF("token", "grp_b", "low_b", "high_b")
-    fits = f"low * {PERCENT} <= high_b * 100 AND low_b * {PERCENT} <= high * 100"
-    grp_pairs = spans.join(other, "token").where("grp < grp_b").where(fits).select("token", "grp", "grp_b")
-    left = members.select("token", "grp", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("level").alias("k_a"))
-    right = members.select("token", F.col("grp").alias("grp_b"), F.col("id").alias("b"), F.col("n").alias("n_b"),
-                           F.col("level").alias("k_b"))
+    grp_pairs = (spans.join(spans.toDF("token", "grp_b", "low_b", "high_b"), "token").where("grp < grp_b")
+                 .where(f"low * {PERCENT} <= high_b * 100 AND low_b * {PERCENT} <= high * 100")
+                 .select("token", "grp", "grp_b"))
+    left, right = side(members, "a", "grp"), side(members, "b", F.col("grp").alias("grp_b"))
     return (grp_pairs.join(left, ["token", "grp"]).join(right, ["token", "grp_b"])
-            .where(f"n_a * {PERCENT} <= n_b * 100 AND n_b * {PERCENT} <= n_a * 100")
-            .groupBy("a", "b").agg(F.count("*").alias("shared"), F.min(F.least("k_a", "k_b")).alias("needed"))
-            .where("shared >= needed").select("a", "b"))
+            .where(f"n_a * {PERCENT} <= n_b * 100 AND n_b * {PERCENT} <= n_a * 100"))
