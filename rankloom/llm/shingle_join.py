@@ -28,6 +28,8 @@ PERCENT = 80
 LEVELS = 4
 BUCKET_BITS = 20
 CHUNKS = 64
+#: Largest partner of a set of n shingles that may share none of those before this place.
+REACH = f"(n + 1 - place) * {100 + PERCENT} DIV {PERCENT} - n"
 #: Cost of comparing two texts, in visited list entries.
 COMPARE_COST = 50
 PARTNERS_PER_STREAM = 500
@@ -101,10 +103,11 @@ def frequency_ranks(counts: DataFrame) -> np.ndarray:
     return np.minimum(np.ceil(8 * np.log2(1 + excess)), 255).astype(np.uint8)
 
 
-def prefix(shingles: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, int]:
-    """The shingles under which a set is listed, and how many of them a partner must share.
+def prefix(shingles: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """The shingles under which a set is listed, in the global order.
 
     With n shingles, of which a partner shares at least m, the first n - m + k of both sets have k in common.
+    A larger k, chosen where listing would bring many candidates, makes the list longer and asks more of them.
     """
     n = len(shingles)
     rank = ranks[shingles >> np.uint64(64 - BUCKET_BITS)]
@@ -113,16 +116,19 @@ def prefix(shingles: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, int]:
     levels = np.arange(1, min(LEVELS, n - shortest) + 1)
     listed = np.cumsum(np.exp2(rank[order[:shortest + LEVELS]] / 8.0) - 1)[shortest + levels - 1]
     level = int(levels[np.argmin(listed + COMPARE_COST * listed / levels)])
-    return shingles[order[:shortest + level]], level
+    return shingles[order[:shortest + level]]
 
 
 def shared_lists(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
-    """Prefix lists with two or more different sets: ``(token, set_id, n, level, leader)``.
+    """Prefix lists with two or more different sets: ``(token, set_id, n, listed, place, leader)``.
 
-    The leader is the list's first set of about the same size. Equal sets count as one. Lists are sorted
-    and read as a stream, so a task holds no list in memory.
+    ``listed`` is the length of the set's prefix and ``place`` the token's place in it, from 1. The
+    leader is, among sets of about the same size, the one with the token in the first place: in a group
+    of near copies, the one with the fewest shingles of its own. Equal sets count as one. Lists are
+    sorted and read as a stream, so a task holds no list in memory.
     """
     table = docs.sparkSession.sparkContext.broadcast(ranks)
+    names = ["token", "n", "set_id", "listed", "place"]
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,44 +137,42 @@ def shared_lists(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
                 if not sets:
                     continue
                 found = [prefix(s, table.value) for s in sets.values()]
-                size = [len(p) for p, _ in found]
+                size = np.array([len(p) for p in found], np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([p for p, _ in found]).view(np.int64)),
+                    [pa.array(np.concatenate(found).view(np.int64)),
                      pa.array(np.repeat(np.array([len(s) for s in sets.values()], np.int32), size)),
-                     pa.array(np.repeat(np.array(list(sets), np.int64), size)),
-                     pa.array(np.repeat(np.array([level for _, level in found], np.int32), size))],
-                    ["token", "n", "set_id", "level"])
+                     pa.array(np.repeat(np.array(list(sets), np.int64), size)), pa.array(np.repeat(size, size)),
+                     pa.array(np.concatenate([np.arange(1, k + 1, dtype=np.int32) for k in size]))], names)
 
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["token", "n", "set_id", "level"]
-        last = None  # the previous row, the leader of its size class, and whether its list is known to be shared
+        last = None  # the previous row, the leader of its size class, and whether the row was passed on
         for batch in batches:
-            token, n, set_id, level = (batch[c].to_numpy() for c in names)
+            columns = [batch[c].to_numpy() for c in (*names, "size_class")]
             if last:
-                token, n, set_id, level = (np.concatenate(([v], c)) for v, c in
-                                           zip(last["row"], (token, n, set_id, level)))
+                columns = [np.concatenate(([v], c)) for v, c in zip(last["row"], columns)]
+            token, set_id = columns[0], columns[2]
             new = np.concatenate(([True], (token[1:] != token[:-1]) | (set_id[1:] != set_id[:-1])))
-            token, n, set_id, level = token[new], n[new], set_id[new], level[new]
-            size_class = np.floor(np.log(n) / np.log(100 / PERCENT)).astype(np.int64)
-            starts = np.concatenate(([True], (token[1:] != token[:-1]) | (size_class[1:] != size_class[:-1])))
-            leader = set_id[np.maximum.accumulate(np.where(starts, np.arange(len(n)), 0))]
+            columns = [c[new] for c in columns]
+            token, _, set_id, _, _, size_class = columns
             same = token[1:] == token[:-1]
-            shared = np.concatenate(([False], same)) | np.concatenate((same, [False]))
-            emit = shared.copy()
+            starts = np.concatenate(([True], ~same | (size_class[1:] != size_class[:-1])))
+            leader = set_id[np.maximum.accumulate(np.where(starts, np.arange(len(token)), 0))]
             if last:
-                run = np.cumprod(~starts[1:].astype(bool)).astype(bool) if len(n) > 1 else np.zeros(0, bool)
-                leader[np.concatenate(([True], run))] = last["leader"]
-                emit[0] = shared[0] and not last["shared"]
-            last = {"row": (token[-1], n[-1], set_id[-1], level[-1]), "leader": leader[-1],
-                    "shared": bool(shared[-1]) or bool(last and len(n) == 1 and last["shared"])}
-            yield pa.RecordBatch.from_arrays([pa.array(c[emit]) for c in (token, set_id, n, level, leader)],
-                                             ["token", "set_id", "n", "level", "leader"])
+                leader[:np.argmax(starts[1:]) + 1 if starts[1:].any() else len(leader)] = last["leader"]
+            emit = np.concatenate(([False], same)) | np.concatenate((same, [False]))
+            passed = bool(last and last["passed"])
+            last = {"row": [c[-1] for c in columns], "leader": leader[-1],
+                    "passed": bool(emit[-1]) or (len(token) == 1 and passed)}
+            emit[0] &= not passed
+            yield pa.RecordBatch.from_arrays([pa.array(c[emit]) for c in (*columns[:5], leader)], [*names, "leader"])
 
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     path = scratch_path(docs.sparkSession, "lists")
-    (docs.select("text").mapInArrow(post, "token long, n int, set_id long, level int")
-     .repartition(parts, "token").sortWithinPartitions("token", "n", "set_id")
-     .mapInArrow(lead, "token long, set_id long, n int, level int, leader long").write.parquet(path))
+    (docs.select("text").mapInArrow(post, "token long, n int, set_id long, listed int, place int")
+     .repartition(parts, "token")
+     .withColumn("size_class", F.floor(F.log(100 / PERCENT, "n")).cast("int"))
+     .sortWithinPartitions("token", "size_class", "place", "set_id")
+     .mapInArrow(lead, "token long, n int, set_id long, listed int, place int, leader long").write.parquet(path))
     return docs.sparkSession.read.parquet(path)
 
 
@@ -222,12 +226,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = cut_lineage(rows.where("n_shingles > 0").groupBy("set_id", "set_check")
                           .agg(F.min("doc_id").alias("id")))
     listed = (lists.join(classes.select("set_id", "id"), "set_id")
-              .select("token", "id", "n", F.expr(f"n - (n * {PERCENT} + 99) DIV 100 + level").alias("listed")))
+              .select("token", "id", "n", "listed", F.expr(REACH).alias("reach")))
     leaders = classes.select(F.col("set_id").alias("leader"), F.col("id").alias("a"))
     first = (lists.where("set_id <> leader").select("leader", "set_id").distinct().join(leaders, "leader")
              .join(classes.select("set_id", F.col("id").alias("b")), "set_id").select("a", "b"))
-    links = compare(promising(first.join(side(listed, "a"), "a").join(side(listed, "b"), ["token", "b"])), docs)
-    links = links.unionByName(compare(promising(pairs_between_groups(listed, connected_components(links))), docs))
+    links = compare(promising(first, listed), docs)
+    between = pairs_between_groups(listed, connected_components(links))
+    links = links.unionByName(compare(promising(between, listed), docs))
     groups = connected_components(links)
     named = (classes.join(groups, classes["id"] == groups["node"], "left")
              .select("set_id", "set_check", F.coalesce("component", "id").alias("component_id")))
@@ -235,38 +240,37 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
-def side(listed: DataFrame, name: str, *more) -> DataFrame:
-    """List entries as one side of a pair: ``(token, <name>, n_<name>, listed_<name>)`` and ``more``."""
-    return listed.select("token", *more, F.col("id").alias(name), F.col("n").alias(f"n_{name}"),
-                         F.col("listed").alias(f"listed_{name}"))
-
-
-def promising(meetings: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` that share enough prefix shingles, from a row for each one that they share.
+def promising(pairs: DataFrame, listed: DataFrame) -> DataFrame:
+    """Those of ``pairs (a, b)`` that share enough prefix shingles.
 
     Linked sets of n and m shingles share at least c = 80 (n + m) / 180. Of the two prefixes, one ends first
     in the global order; what its set shares with the other is shared inside both prefixes or lies behind
     it, so l listed of n shingles must include c - (n - l) shared ones.
     """
+    a, b = (listed.select("token", F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("listed").alias(f"listed_{x}"))
+            for x in ("a", "b"))
     common = f"((n_a + n_b) * {PERCENT} + {99 + PERCENT}) DIV {100 + PERCENT}"
     needed = F.expr(f"least({common} - n_a + listed_a, {common} - n_b + listed_b)")
-    return (meetings.groupBy("a", "b").agg(F.count("*").alias("shared"), F.first(needed).alias("needed"))
-            .where("shared >= needed").select("a", "b"))
+    return (pairs.join(a, "a").join(b, ["token", "b"]).groupBy("a", "b")
+            .agg(F.count("*").alias("shared"), F.first(needed).alias("needed")).where("shared >= needed").select("a", "b"))
 
 
 def pairs_between_groups(listed: DataFrame, groups: DataFrame) -> DataFrame:
-    """Meetings in a list of documents from different groups and of fitting sizes.
+    """Pairs of documents from different groups whose first shared shingle this can be.
 
-    Groups are paired per list before their members are, so members of one group never meet.
+    A shingle can only be the first that two linked sets share if neither set has too many before it;
+    ``reach`` says up to which partner size that holds. Groups are paired per list before their members
+    are, so members of one group never meet.
     """
-    members = listed.join(groups, listed["id"] == groups["node"], "left").withColumn(
-        "grp", F.coalesce("component", "id")).select("token", "grp", "id", "n", "listed")
-    several = members.groupBy("token").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low < high")
-    members = cut_lineage(members.join(several.select("token"), "token", "left_semi"))
-    spans = members.groupBy("token", "grp").agg(F.min("n").alias("low"), F.max("n").alias("high"))
-    grp_pairs = (spans.join(spans.toDF("token", "grp_b", "low_b", "high_b"), "token").where("grp < grp_b")
-                 .where(f"low * {PERCENT} <= high_b * 100 AND low_b * {PERCENT} <= high * 100")
-                 .select("token", "grp", "grp_b"))
-    left, right = side(members, "a", "grp"), side(members, "b", F.col("grp").alias("grp_b"))
-    return (grp_pairs.join(left, ["token", "grp"]).join(right, ["token", "grp_b"])
-            .where(f"n_a * {PERCENT} <= n_b * 100 AND n_b * {PERCENT} <= n_a * 100"))
+    members = listed.join(groups, listed["id"] == groups["node"], "left").select(
+        "token", F.coalesce("component", "id").alias("grp"), "id", "n", "reach")
+    spans = members.groupBy("token", "grp").agg(F.min("n").alias("low"), F.max("reach").alias("far"))
+    lists = spans.groupBy("token").agg(F.min("low").alias("least"), F.count("*").alias("grps")).where("grps > 1")
+    # A group that reaches no size in the list has no partner there.
+    spans = cut_lineage(spans.join(lists, "token").where("far >= least").select("token", "grp", "low", "far"))
+    grp_pairs = (spans.join(spans.toDF("token", "grp_b", "low_b", "far_b"), "token")
+                 .where("grp < grp_b AND low <= far_b AND low_b <= far").select("token", "grp", "grp_b"))
+    a, b = (members.select("token", F.col("grp").alias(g), F.col("id").alias(x), F.col("n").alias(f"n_{x}"),
+                           F.col("reach").alias(f"reach_{x}")) for x, g in (("a", "grp"), ("b", "grp_b")))
+    return (grp_pairs.join(a, ["token", "grp"]).join(b, ["token", "grp_b"])
+            .where("n_a <= reach_b AND n_b <= reach_a").select("a", "b").distinct())
