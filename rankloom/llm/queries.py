@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankloom.llm import bpe, digest_index, host_quality, line_runs, packing, shingle_join, training_order
+from rankloom.llm import bpe, digest_index, host_quality, line_runs, packing, shingle_join, site_style, training_order
 from rankloom.llm.tables import documents, drop, new_name
 from rankloom.session import cut_lineage, scratch_path
 
@@ -60,3 +60,9 @@ def training_shards(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates that every document belongs to."""
     return shingle_join.near_duplicates(documents(spark, folder))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    pages = spark.read.parquet(f"{folder.rstrip('/')}/pages.parquet")
+    return site_style.main_text(pages).withColumn("n_chars", F.char_length("text").cast("long"))
