@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankloom.llm import bpe, digest_index, host_quality, line_runs, packing, shingle_join, site_style, training_order
+from rankloom.llm import bpe, digest_index, host_quality, language, line_runs, packing, shingle_join, site_style, training_order
 from rankloom.llm.tables import documents, drop, new_name
 from rankloom.session import cut_lineage, scratch_path
 
@@ -66,3 +66,12 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page and its length."""
     pages = spark.read.parquet(f"{folder.rstrip('/')}/pages.parquet")
     return site_style.main_text(pages).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document; a fifth of the documents is never learned from."""
+    docs = documents(spark, folder)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = language.train(docs.where(~held_out))
+    return language.predict(docs, model).withColumn("held_out", held_out).select(
+        "doc_id", "held_out", "lang_pred", "score")
