@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankloom.llm import bpe, digest_index, host_quality, language, line_runs, packing, shingle_join, site_style, training_order
+from rankloom.llm import bpe, digest_index, host_quality, language, line_runs, packing, secret_scan, shingle_join, site_style, training_order
 from rankloom.llm.tables import documents, drop, new_name
 from rankloom.session import cut_lineage, scratch_path
 
@@ -75,3 +75,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.train(docs.where(~held_out))
     return language.predict(docs, model).withColumn("held_out", held_out).select(
         "doc_id", "held_out", "lang_pred", "score")
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Credential-like strings in all documents, each with its verdict; values appear as digests only."""
+    return secret_scan.find_secrets(documents(spark, folder)).select(
+        "doc_id", F.col("pos").cast("long").alias("word_pos"), F.col("nth").cast("long").alias("nth"),
+        F.sha2("value", 256).alias("value_sha256"), F.col("length").cast("long").alias("length"), "score", "is_secret")
