@@ -225,14 +225,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     lists = shared_lists(docs, frequency_ranks(stored.where("chunk IS NOT NULL").select("chunk", "counts")))
     classes = cut_lineage(rows.where("n_shingles > 0").groupBy("set_id", "set_check")
                           .agg(F.min("doc_id").alias("id")))
-    listed = (lists.join(classes.select("set_id", "id"), "set_id")
-              .select("token", "id", "n", "listed", F.expr(REACH).alias("reach")))
+    path = scratch_path(docs.sparkSession, "listed")
+    (lists.join(classes.select("set_id", "id"), "set_id")
+     .select("token", "id", "n", "listed", F.expr(REACH).alias("reach")).write.parquet(path))
+    listed = docs.sparkSession.read.parquet(path)
+    prefixes = listed.groupBy("id").agg(F.first("n").alias("n"), F.first("listed").alias("listed"),
+                                        F.collect_list("token").alias("tokens"))
     leaders = classes.select(F.col("set_id").alias("leader"), F.col("id").alias("a"))
     first = (lists.where("set_id <> leader").select("leader", "set_id").distinct().join(leaders, "leader")
              .join(classes.select("set_id", F.col("id").alias("b")), "set_id").select("a", "b"))
-    links = compare(promising(first, listed), docs)
+    links = compare(promising(first, prefixes), docs)
     between = pairs_between_groups(listed, connected_components(links))
-    links = links.unionByName(compare(promising(between, listed), docs))
+    links = links.unionByName(compare(promising(between, prefixes), docs))
     groups = connected_components(links)
     named = (classes.join(groups, classes["id"] == groups["node"], "left")
              .select("set_id", "set_check", F.coalesce("component", "id").alias("component_id")))
@@ -240,19 +244,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
-def promising(pairs: DataFrame, listed: DataFrame) -> DataFrame:
-    """Those of ``pairs (a, b)`` that share enough prefix shingles.
+def promising(pairs: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """Those of ``pairs (a, b)`` that share enough prefix shingles; ``prefixes`` has ``(id, n, listed, tokens)``.
 
     Linked sets of n and m shingles share at least c = 80 (n + m) / 180. Of the two prefixes, one ends first
     in the global order; what its set shares with the other is shared inside both prefixes or lies behind
     it, so l listed of n shingles must include c - (n - l) shared ones.
     """
-    a, b = (listed.select("token", F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("listed").alias(f"listed_{x}"))
-            for x in ("a", "b"))
+    a, b = (prefixes.toDF(x, f"n_{x}", f"listed_{x}", f"tokens_{x}") for x in ("a", "b"))
     common = f"((n_a + n_b) * {PERCENT} + {99 + PERCENT}) DIV {100 + PERCENT}"
     needed = F.expr(f"least({common} - n_a + listed_a, {common} - n_b + listed_b)")
-    return (pairs.join(a, "a").join(b, ["token", "b"]).groupBy("a", "b")
-            .agg(F.count("*").alias("shared"), F.first(needed).alias("needed")).where("shared >= needed").select("a", "b"))
+    return (pairs.join(a, "a").join(b, "b").where(F.size(F.array_intersect("tokens_a", "tokens_b")) >= needed)
+            .select("a", "b"))
 
 
 def pairs_between_groups(listed: DataFrame, groups: DataFrame) -> DataFrame:
