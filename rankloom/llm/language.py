@@ -125,8 +125,9 @@ def train(labelled: DataFrame, max_docs: int = 1500, rounds: int = 12, rate: flo
 
     The sample is the same for the same rows. A document's words all carry its language.
     """
-    sample = (labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs).collect())
+    labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").withColumn("draw", F.xxhash64("doc_id"))
+    last = labelled.select("draw").orderBy("draw").limit(max_docs).agg(F.max("draw")).first()[0]
+    sample = labelled.where(F.col("draw") <= F.lit(last)).orderBy("draw").select("text", "lang").limit(max_docs).collect()
     languages = sorted({r["lang"] for r in sample})
     if not languages:
         return Model([], np.zeros((FEATURES, 0), np.float32), np.zeros((0, 0)))

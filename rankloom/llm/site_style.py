@@ -26,6 +26,8 @@ THRESHOLD = 0.55
 PRIOR_PAGES = 30
 #: Share of a node's importance that comes from the arrangement of its children.
 ARRANGEMENT = 0.1
+#: Up to this many hosts, their cut nodes are broadcast to the pages; beyond, pages are shuffled by host.
+BROADCAST_HOSTS = 100_000
 
 HIDDEN = {"head", "title", "script", "style", "noscript", "template", "svg", "iframe", "object"}
 FURNITURE = {"nav", "footer", "aside", "form", "button", "select", "textarea", "menu", "dialog"}
@@ -184,6 +186,9 @@ def main_text(pages: DataFrame) -> DataFrame:
     one without main text, gives an empty text; pages with a null address share one tree.
     """
     parsed = parse(pages)
+    cuts = cut_lineage(cut_nodes(parsed))
+    if cuts.count() <= BROADCAST_HOSTS:
+        cuts = F.broadcast(cuts)
     keep = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("cut", b["node"]), F.lit(False)))
-    return (parsed.select("page_id", "url", "host", "blocks").join(cut_lineage(cut_nodes(parsed)), "host", "left")
+    return (parsed.select("page_id", "url", "host", "blocks").join(cuts, "host", "left")
             .select("page_id", "url", F.array_join(F.transform(keep, lambda b: b["text"]), "\n\n").alias("text")))
