@@ -11,7 +11,7 @@ from rankloom.session import cut_lineage
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``edges (a, b)``; a component is named by its smallest node.
 
-    Every round points each label at the smallest label next to it and follows the pointers for eight
+    Every round points each label at the smallest label next to it and follows the pointers for four
     steps, until both ends of every edge agree. Self-loops and repeated edges do no harm.
     """
     edges = cut_lineage(edges.select("a", "b").distinct())
@@ -23,8 +23,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         lower = cut_lineage(ends.groupBy("label").agg(F.min("next").alias("next")))
         if lower.isEmpty():
             return labels
-        for _ in range(3):
+        for _ in range(2):
             further = lower.toDF("next", "after")
-            lower = lower.join(further, "next", "left").select("label", F.coalesce("after", "next").alias("next"))
+            lower = cut_lineage(lower.join(further, "next", "left")
+                                .select("label", F.coalesce("after", "next").alias("next")))
         labels = cut_lineage(labels.join(lower, labels["component"] == lower["label"], "left")
                              .select("node", F.coalesce("next", "component").alias("component")))
