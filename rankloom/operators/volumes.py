@@ -206,7 +206,8 @@ def term_growth_by_day(files: DataFrame) -> DataFrame:
     term's count in the index. Entries are joined to their file's day on the path, so a
     term present in many volumes spreads over many join keys.
     """
-    days = files.select(F.col("path").alias("volume_id"), F.to_date("modified").alias("day"))
+    days = files.select(F.col("path").alias("volume_id"), 
+                        F.expr("date_from_unix_date(CAST(unix_seconds(modified) DIV 86400 AS INT))").alias("day"))
     entries = term_volume_entries(files).join(days, "volume_id", "inner")
     return entries.groupBy("term", "day").agg(
         F.sum("occurrences").cast("bigint").alias("occurrences"), F.count(F.lit(1)).cast("bigint").alias("volumes"))

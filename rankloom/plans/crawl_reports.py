@@ -14,7 +14,7 @@ from rankloom.operators.ranking import attach_titles, order_by_rank
 from rankloom.session import scratch_path
 from rankloom.sources import tables as T
 
-AS_OF = "2026-06-15 00:00:00"
+AS_OF = "2026-06-15 00:00:00+00:00"
 
 
 def merge_page_crawls(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:

@@ -172,7 +172,7 @@ def link_line_issues(spark: SparkSession, folder: str) -> DataFrame:
         "space_around_id": head.rlike(r"^\s") | (after.isNotNull() & head.rlike(r"\s$")),
         "no_colon": after.isNull(),
         "extra_colon": F.size(parts) > 2,
-        "irregular_space": after.isNotNull() & ~after.rlike(r"^( [^ \t\n\x0B\f\r]+)*$"),
+        "irregular_space": after.isNotNull() & ~after.rlike(r"^( [^ \t\n\x0B\f\r]+)*\z"),
     }
     issues = F.filter(F.array(*[F.when(checks[k], F.lit(k)) for k in LINK_ISSUES]), lambda x: x.isNotNull())
     return (parsed.select("line_no", "id", issues.alias("issues"))
@@ -188,12 +188,12 @@ def title_line_issues(spark: SparkSession, folder: str) -> DataFrame:
     repeated = (titles.groupBy("title").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
                 .select("title", F.lit(True).alias("_repeated")))
     t = F.col("title")
-    blank = t.rlike(r"^[ \t]*$")
+    blank = t.rlike(r"^[ \t]*\z")
     checks = {
         "blank": blank,
         "repeated": ~blank & F.coalesce(F.col("_repeated"), F.lit(False)),
         "tab": t.contains("\t"),
-        "untrimmed": ~blank & t.rlike(r"^[ \t]|[ \t]$"),
+        "untrimmed": ~blank & t.rlike(r"^[ \t]|[ \t]\z"),
     }
     issues = F.filter(F.array(*[F.when(checks[k], F.lit(k)) for k in TITLE_ISSUES]), lambda x: x.isNotNull())
     return (titles.join(repeated, "title", "left")

@@ -105,8 +105,8 @@ def read_ranking(spark: SparkSession, path: str) -> DataFrame:
     lines = read_numbered_lines(spark, path, "position")
     return lines.select(
         "position",
-        F.regexp_extract("text", r"^(.*)\t[^\t]*$", 1).alias("title"),
-        F.regexp_extract("text", r"\t([^\t]*)$", 1).cast("double").alias("rank"),
+        F.regexp_extract("text", r"(?s)^(.*)\t[^\t]*\z", 1).alias("title"),
+        F.regexp_extract("text", r"\t([^\t]*)\z", 1).cast("double").alias("rank"),
     )
 
 
