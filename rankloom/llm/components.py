@@ -11,8 +11,8 @@ from rankloom.session import cut_lineage
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``edges (a, b)``; a component is named by its smallest node.
 
-    Every round points each label at the smallest label next to it and follows the pointers for four
-    steps, until both ends of every edge agree. Self-loops and repeated edges do no harm.
+    Every round points each label at the smallest label next to it and follows the pointers to
+    their ends, in doubling steps, until both ends of every edge agree. Self-loops and repeated edges do no harm.
     """
     edges = cut_lineage(edges.select("a", "b").distinct())
     nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
@@ -23,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         lower = cut_lineage(ends.groupBy("label").agg(F.min("next").alias("next")))
         if lower.isEmpty():
             return labels
-        for _ in range(2):
+        while not lower.join(lower.toDF("next", "after"), "next").isEmpty():
             further = lower.toDF("next", "after")
             lower = cut_lineage(lower.join(further, "next", "left")
                                 .select("label", F.coalesce("after", "next").alias("next")))
