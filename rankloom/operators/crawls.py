@@ -20,7 +20,7 @@ share of the feed is reduced map-side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankloom.functions.links import outlinks_from_text, outlinks_text_ok
@@ -115,6 +115,11 @@ def freshness(crawls: DataFrame) -> DataFrame:
     )
 
 
+def _list_digest(targets: Column) -> Column:
+    """Length and SHA-256 of a list as a multiset: equal exactly when the lists are, but small to move."""
+    return F.struct(F.size(targets), F.sha2(F.concat_ws(" ", F.sort_array(targets).cast("array<string>")), 256))
+
+
 def link_churn(crawls: DataFrame) -> DataFrame:
     """Per page: successful fetches, how many changed the link multiset, and when it last changed.
 
@@ -123,7 +128,7 @@ def link_churn(crawls: DataFrame) -> DataFrame:
     fetch then meets its predecessor through an equi-join on the global position.
     """
     fetches = distinct_fetches(accepted(crawls)).where(F.col("status") == LIVE).select(
-        "page_id", "crawled_at", "crawl_id", F.sort_array(outlinks_from_text("outlinks")).alias("links"))
+        "page_id", "crawled_at", "crawl_id", _list_digest(outlinks_from_text("outlinks")).alias("links"))
     ordered = with_positions(fetches, ["page_id", "crawled_at", "crawl_id"], "_g")
     previous = ordered.select((F.col("_g") + 1).alias("_g"), F.col("page_id").alias("_prev_page"),
                               F.col("links").alias("_prev_links"))

@@ -17,12 +17,12 @@ Physical plan per round:
 * The graph is prepared once: ``edges(src, salt, dst, w)`` with one row per list
   entry and ``w = 1/deg(src)``, and ``pages(id, declared, dead, fan)`` over declared
   ids and targets. A page declared on two lines fails the job here.
-* When the rank vector has a proven size bound under the broadcast limit (its rows
-  are at most ``pages``, which is counted exactly), the vector is broadcast to the
-  edges, which are read where they lie. Otherwise the edges are written once as a
-  table bucketed on ``(src, salt)`` and only the rank vector is shuffled each round.
-  A page whose list is longer than ``hub_degree`` is split over ``fan`` salt values,
-  so one huge list never lands in a single task.
+* The edges are stored bucketed on ``(src, salt)``. A round shuffles only the rank
+  vector to them and builds a hash table of each slice, so edges are streamed as they
+  lie, neither moved nor sorted. The number of buckets follows the number of edges,
+  which bounds both a task's edges and its slice of the vector. A page whose list is
+  longer than ``hub_degree`` is split over ``fan`` salt values, so one huge list never
+  lands in a single task.
 * Contributions are summed per target with partial aggregation, so heavily linked
   targets are combined map-side.
 * Each round's vector is cut from its lineage in the shared checkpoint folder; the
@@ -32,28 +32,23 @@ Physical plan per round:
 from __future__ import annotations
 
 import uuid
-import warnings
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from py4j.protocol import Py4JJavaError
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rankloom.functions.links import fail_unless
 from rankloom.operators.graph import check_damping
-from rankloom.session import cut_lineage, scratch_path, shuffle_partitions
+from rankloom.session import cut_lineage, shuffle_partitions
 
 DEFAULT_ITERATIONS = 25
 DEFAULT_DAMPING = 0.85
 # Lists longer than this are split across several join keys (salts).
 DEFAULT_HUB_DEGREE = 100_000
-# Rank vectors up to this size are broadcast to the edges each round. Measured on local[8]:
-# at ~0.2 MB (4.6k ids) both paths cost the same over 25 rounds; at ~1.9 MB (47k ids) the
-# bucketed sort-merge path is ~20% faster per round, and it is the one that scales.
-DEFAULT_BROADCAST_VECTOR_BYTES = 1 << 20
+# Edges in one bucket, which one task reads (about 50 MB).
+EDGES_PER_BUCKET = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -77,15 +72,10 @@ class PreparedGraph:
     edges: DataFrame  # src, salt, dst, w
     pages: DataFrame  # id, declared, dead, fan
     n: int  # declared pages
-    n_ids: int  # declared pages and targets
-    broadcast_ranks: bool
-    persisted: list[DataFrame] = field(default_factory=list)
-    tables: list[str] = field(default_factory=list)
+    tables: list[str]
 
     def release(self) -> None:
-        """Drop the caches and the catalog entries this graph made (table files stay in place)."""
-        for df in self.persisted:
-            df.unpersist()
+        """Drop the tables this graph made, with their files."""
         for name in self.tables:
             self.edges.sparkSession.sql(f"DROP TABLE IF EXISTS {name}")
 
@@ -102,24 +92,8 @@ class RoundStats:
     max_rank: dict[str, float | None]
 
 
-def _size_in_bytes(text: str) -> int:
-    text = text.strip().lower()
-    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
-    for suffix in sorted(units, key=len, reverse=True):
-        if text.endswith(suffix):
-            return int(float(text[: -len(suffix)]) * units[suffix])
-    return int(text)
-
-
-def default_broadcast_limit(spark: SparkSession) -> int:
-    """The smaller of the vector limit and the session's broadcast threshold (-1 disables)."""
-    session = _size_in_bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760b"))
-    return session if session < 0 else min(session, DEFAULT_BROADCAST_VECTOR_BYTES)
-
-
-def prepare_graph(links: DataFrame, n_modes: int = 1, hub_degree: int = DEFAULT_HUB_DEGREE,
-                  broadcast_limit: int | None = None, n: int | None = None) -> PreparedGraph:
-    """Build the per-entry edge table and the page table that every round reuses.
+def prepare_graph(links: DataFrame, hub_degree: int = DEFAULT_HUB_DEGREE, n: int | None = None) -> PreparedGraph:
+    """Store the per-entry edge table and the page table that every round reuses.
 
     ``n`` overrides N (start rank 1/N, teleport and dead-end share); by default it is the
     number of declared pages, counted here.
@@ -141,50 +115,31 @@ def prepare_graph(links: DataFrame, n_modes: int = 1, hub_degree: int = DEFAULT_
              .groupBy("id").agg(F.sum("_decl").alias("_n_decl"), F.max("_deg").alias("_deg"))
              .where(fail_unless(F.col("_n_decl") <= 1,
                                 F.concat(F.lit("page id declared on more than one line: "), F.col("id").cast("string"))))
-             .select("id", (F.col("_n_decl") > 0).alias("declared"),
+             .select("id", "_deg", (F.col("_n_decl") > 0).alias("declared"),
                      ((F.col("_n_decl") > 0) & (F.col("_deg") == 0)).alias("dead"),
                      F.greatest(F.lit(1), F.ceil(F.coalesce(F.col("_deg"), F.lit(0)) / F.lit(hub_degree)).cast("int")).alias("fan")))
 
     pages = pages.persist(StorageLevel.MEMORY_AND_DISK)
-    counts = pages.agg(F.count_if("declared").alias("n"), F.count(F.lit(1)).alias("n_ids")).first()
-    n_ids = int(counts["n_ids"])
+    counts = pages.agg(F.count_if("declared").alias("n"), F.sum("_deg").alias("entries")).first()
     if n is None:
         n = int(counts["n"])
     elif n < 0:
         raise ValueError("n must not be negative")
-
-    limit = default_broadcast_limit(spark) if broadcast_limit is None else broadcast_limit
-    row_bytes = 32 + 8 * n_modes
-    broadcast_ranks = limit >= 0 and n_ids * row_bytes <= limit
-    persisted, tables = [pages], []
-    if broadcast_ranks:
-        edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
-        edges.count()
-        persisted.append(edges)
-    else:
-        try:
-            edges, pages, tables = _bucketed(spark, edges, pages)
-        except (AnalysisException, Py4JJavaError) as err:
-            # A catalog that refuses new tables: keep the salted edges, partitioned once and
-            # persisted; rounds then also shuffle the edges, but no list sits in one task.
-            warnings.warn(f"bucketed edge table unavailable, edges are shuffled each round: {err}")
-            edges = edges.repartition(shuffle_partitions(spark), "src", "salt").persist(StorageLevel.MEMORY_AND_DISK)
-            edges.count()
-            persisted.append(edges)
+    tag = uuid.uuid4().hex[:12]
+    parts = shuffle_partitions(spark)
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    buckets = min(most, max(parts, -(-int(counts["entries"] or 0) // EDGES_PER_BUCKET)))
+    # Sums per target arrive in as many partitions as any shuffle, so pages are stored in as many buckets.
+    tables = [_store(edges, f"rankloom_edges_{tag}", buckets, "src", "salt"),
+              _store(pages.drop("_deg"), f"rankloom_pages_{tag}", min(most, parts), "id")]
+    pages.unpersist()
     links.unpersist()
-    return PreparedGraph(edges, pages, n, n_ids, broadcast_ranks, persisted, tables)
+    return PreparedGraph(spark.table(tables[0]), spark.table(tables[1]), n, tables)
 
 
-def _bucketed(spark: SparkSession, edges: DataFrame, pages: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Write edges bucketed on (src, salt) and pages bucketed on id, so rounds never shuffle them."""
-    parts = shuffle_partitions(spark)
-    tag = uuid.uuid4().hex[:12]
-    edge_table, page_table = f"rankloom_edges_{tag}", f"rankloom_pages_{tag}"
-    (edges.repartition(parts, "src", "salt").write.format("parquet").bucketBy(parts, "src", "salt")
-     .option("path", scratch_path(spark, "edges")).saveAsTable(edge_table))
-    (pages.repartition(parts, "id").write.format("parquet").bucketBy(parts, "id")
-     .option("path", scratch_path(spark, "pages")).saveAsTable(page_table))
-    return spark.table(edge_table), spark.table(page_table), [edge_table, page_table]
+def _store(df: DataFrame, table: str, buckets: int, *keys: str) -> str:
+    df.repartition(buckets, *keys).write.format("parquet").bucketBy(buckets, *keys).saveAsTable(table)
+    return table
 
 
 def start_vector(graph: PreparedGraph, modes: Sequence[Mode]) -> DataFrame:
@@ -231,25 +186,11 @@ def rank_round(graph: PreparedGraph, ranks: DataFrame, modes: Sequence[Mode], st
     """Apply one round of every mode to ``ranks(id, dead, fan, <mode columns>)``."""
     names = [m.name for m in modes]
     any_taxed = any(m.taxed for m in modes)
-    if graph.broadcast_ranks:
-        # The vector is small enough to broadcast: join it to the edges where they lie, and
-        # fold the page rows into the same aggregation so no join follows it.
-        senders = F.broadcast(ranks.select(F.col("id").alias("src"), *names))
-        contrib = graph.edges.join(senders, "src", "inner").select(
-            F.col("dst").alias("id"), F.lit(None).cast("boolean").alias("dead"), F.lit(None).cast("int").alias("fan"),
-            *[(F.col(c) * F.col("w")).alias(c) for c in names])
-        page_rows = graph.pages.select("id", "dead", "fan", *[F.lit(None).cast("double").alias(c) for c in names])
-        summed = contrib.unionByName(page_rows).groupBy("id").agg(
-            F.max("dead").alias("dead"), F.max("fan").alias("fan"), *[F.sum(c).alias(c) for c in names])
-    else:
-        # Large vector: shuffle only the vector to the edges, which are bucketed on (src, salt);
-        # the sums are joined to the pages table, bucketed on id, without moving it.
-        senders = ranks.select(F.col("id").alias("src"), F.explode(F.sequence(F.lit(0), F.col("fan") - 1)).alias("salt"),
-                               *names)
-        contrib = graph.edges.join(senders.hint("merge"), ["src", "salt"], "inner")
-        inbound = contrib.groupBy(F.col("dst").alias("id")).agg(
-            *[F.sum(F.col(c) * F.col("w")).alias(c) for c in names])
-        summed = graph.pages.join(inbound.hint("merge"), "id", "left" if any_taxed else "inner")
+    senders = ranks.where("NOT dead").select(
+        F.col("id").alias("src"), F.explode(F.sequence(F.lit(0), F.col("fan") - 1)).alias("salt"), *names)
+    contrib = graph.edges.join(senders.hint("shuffle_hash"), ["src", "salt"], "inner")
+    inbound = contrib.groupBy(F.col("dst").alias("id")).agg(*[F.sum(F.col(c) * F.col("w")).alias(c) for c in names])
+    summed = graph.pages.join(inbound.hint("merge"), "id", "left" if any_taxed else "inner")
     cols = []
     for m in modes:
         if m.taxed:
@@ -299,10 +240,10 @@ def iterate(graph: PreparedGraph, modes: Sequence[Mode], iterations: int = DEFAU
 
 
 def run_modes(links: DataFrame, modes: Sequence[Mode], iterations: int = DEFAULT_ITERATIONS,
-              hub_degree: int = DEFAULT_HUB_DEGREE, broadcast_limit: int | None = None,
+              hub_degree: int = DEFAULT_HUB_DEGREE,
               on_round: Callable[[RoundStats], None] | None = None, n: int | None = None) -> DataFrame:
     """Final vector ``(id, dead, <mode columns>)`` of several modes computed together."""
-    graph = prepare_graph(links, len(modes), hub_degree, broadcast_limit, n)
+    graph = prepare_graph(links, hub_degree, n)
     try:
         ranks = iterate(graph, modes, iterations, on_round=on_round)
     finally:
@@ -348,7 +289,6 @@ def rounds_trace(links: DataFrame, iterations: int = DEFAULT_ITERATIONS, **kw) -
     return trace
 
 
-
 def convergence(links: DataFrame, iterations: int = DEFAULT_ITERATIONS, modes: Sequence[Mode] = (IDEAL, TAXED),
                 **kw) -> DataFrame:
     """Per mode and round k >= 1: how far the vector moved from round k-1.
@@ -366,7 +306,7 @@ def convergence(links: DataFrame, iterations: int = DEFAULT_ITERATIONS, modes: S
         kept.append(out.select(F.lit(k).cast("bigint").alias("round"), "id", *names))
         return out
 
-    graph = prepare_graph(links, len(modes), **kw)
+    graph = prepare_graph(links, **kw)
     try:
         iterate(graph, modes, iterations, cut=keep)
     finally:

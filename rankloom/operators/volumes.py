@@ -14,11 +14,11 @@ shuffle; maps are only built for output, with entries sorted by volume id.
 from __future__ import annotations
 
 import gzip
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from rankloom.operators.ordering import top_k
 
@@ -45,10 +45,12 @@ def volumes(files: DataFrame) -> DataFrame:
     return files.where((F.col("length") > 0) & ~name.rlike(HIDDEN) & name.rlike(TEXT_NAME)).select("path", "content")
 
 
-@F.pandas_udf(BinaryType())
-def gunzip(content: pd.Series) -> pd.Series:
-    """Decompress gzip bytes (Arrow-batched; applied only to ``.gz`` volumes)."""
-    return content.map(lambda b: None if b is None else gzip.decompress(b))
+def gunzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Decompress ``(path, content)`` rows, one file in memory at a time."""
+    for batch in batches:
+        for path, content in zip(*batch.columns):
+            yield pa.RecordBatch.from_arrays([pa.array([path.as_py()], pa.string()),
+                                              pa.array([gzip.decompress(content.as_py())], pa.binary())], ["path", "raw"])
 
 
 def volume_texts(files: DataFrame) -> DataFrame:
@@ -59,7 +61,7 @@ def volume_texts(files: DataFrame) -> DataFrame:
     vols = volumes(files)
     gz = F.col("path").rlike(r"\.gz$")
     plain = vols.where(~gz).select("path", F.col("content").alias("raw"))
-    packed = vols.where(gz).select("path", gunzip("content").alias("raw"))
+    packed = vols.where(gz).mapInArrow(gunzip, "path string, raw binary")
     both = plain.unionByName(packed)
     return both.select("path", F.decode("raw", "UTF-8").alias("text"), F.octet_length("raw").cast("bigint").alias("bytes"))
 
@@ -99,19 +101,24 @@ def volume_index(files: DataFrame) -> DataFrame:
 TERM = ("term",)
 
 
-def entries_from_records(records: DataFrame, keys=TERM) -> DataFrame:
-    return records.select(*keys, F.explode("volume_ids").alias("volume_id", "occurrences"))
-
-
 def flat_from_records(records: DataFrame, keys=TERM) -> DataFrame:
     """Flat state ``(*keys, volume_id, occurrences, update_id, count)`` of records.
 
-    ``update_id`` is the id of the update that set the entry (null for counted ones);
-    ``count`` sits on the rows that carry the key's record count (null elsewhere).
+    ``update_id`` is the id of the update that set the entry (null for counted ones). The
+    ``count`` values of a key add up to its record's count. A record with an empty map is a
+    row without a volume.
     """
-    return records.select(*keys, "count", F.explode("volume_ids").alias("volume_id", "occurrences")).select(
+    entries = records.select(*keys, "count", F.posexplode_outer("volume_ids").alias("_pos", "volume_id", "occurrences"))
+    return entries.select(
         *keys, "volume_id", F.col("occurrences").cast("bigint").alias("occurrences"),
-        F.lit(None).cast("bigint").alias("update_id"), F.col("count").cast("bigint").alias("count"))
+        F.lit(None).cast("bigint").alias("update_id"),
+        F.when(F.coalesce("_pos", F.lit(0)) == 0, F.col("count")).cast("bigint").alias("count"))
+
+
+def flat_from_entries(entries: DataFrame) -> DataFrame:
+    """The flat state of counted entries ``(term, volume_id, occurrences)``."""
+    return entries.select("term", "volume_id", "occurrences", F.lit(None).cast("bigint").alias("update_id"),
+                          F.col("occurrences").alias("count"))
 
 
 def latest_updates(updates: DataFrame, keys=TERM) -> DataFrame:
@@ -141,8 +148,9 @@ def upsert_entries(flat: DataFrame, updates: DataFrame, keys=TERM) -> DataFrame:
 def records_from_flat(flat: DataFrame, keys=TERM) -> DataFrame:
     """Records ``(*keys, count, volume_ids)``; a key known only from updates has count 0."""
     return flat.groupBy(*keys).agg(
-        F.coalesce(F.max("count"), F.lit(0)).cast("bigint").alias("count"),
-        F.map_from_entries(F.array_sort(F.collect_list(F.struct("volume_id", "occurrences")))).alias("volume_ids"))
+        F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("count"),
+        F.map_from_entries(F.array_sort(F.collect_list(
+            F.when(F.col("volume_id").isNotNull(), F.struct("volume_id", "occurrences"))))).alias("volume_ids"))
 
 
 def upsert_volumes(records: DataFrame, updates: DataFrame, keys=TERM) -> DataFrame:
@@ -156,9 +164,17 @@ def upsert_volumes(records: DataFrame, updates: DataFrame, keys=TERM) -> DataFra
 
 def volume_summary(records: DataFrame, keys=TERM) -> DataFrame:
     """Per record: count, number of volumes and the text form ``count<TAB>n_volumes``."""
-    n = F.size("volume_ids").cast("bigint")
-    return records.select(*keys, "count", n.alias("n_volumes"),
-                          F.concat_ws("\t", F.col("count").cast("string"), n.cast("string")).alias("summary"))
+    return _with_summary(records.select(*keys, "count", F.size("volume_ids").cast("bigint").alias("n_volumes")))
+
+
+def summary_from_flat(flat: DataFrame, keys=TERM) -> DataFrame:
+    """The same from the flat state, without building maps."""
+    return _with_summary(flat.groupBy(*keys).agg(F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("count"),
+                                                 F.count("volume_id").alias("n_volumes")))
+
+
+def _with_summary(sizes: DataFrame) -> DataFrame:
+    return sizes.withColumn("summary", F.concat_ws("\t", F.col("count").cast("string"), F.col("n_volumes").cast("string")))
 
 
 def volume_token_totals(files: DataFrame) -> DataFrame:
@@ -184,19 +200,24 @@ def duplicate_files(files: DataFrame) -> DataFrame:
         F.element_at("paths", 1).alias("first_path"), "n_files", "paths", F.col("length").cast("bigint").alias("length"))
 
 
-def top_terms(records: DataFrame, k: int = 100) -> DataFrame:
-    """The k records with the largest count (ties by term), with their number of volumes."""
-    top = top_k(records.select("term", "count", F.size("volume_ids").cast("bigint").alias("n_volumes")),
-                [F.col("count").desc(), F.col("term").asc()], k)
+def term_totals(entries: DataFrame) -> DataFrame:
+    """Per term of the flat index: its occurrences and the number of volumes it is in."""
+    return entries.groupBy("term").agg(F.sum("occurrences").cast("bigint").alias("count"),
+                                       F.count(F.lit(1)).cast("bigint").alias("n_volumes"))
+
+
+def top_terms(entries: DataFrame, k: int = 100) -> DataFrame:
+    """The k terms with the largest count (ties by term), with their number of volumes."""
+    top = top_k(term_totals(entries), [F.col("count").desc(), F.col("term").asc()], k)
     return top.select("position", "term", "count", "n_volumes")
 
 
 def approx_term_volumes(files: DataFrame) -> DataFrame:
-    """Per term: exact occurrences and a HyperLogLog++ estimate (1% rsd) of the volumes holding it."""
-    occ = tokens(volume_texts(files))
-    return occ.groupBy("term").agg(
-        F.count(F.lit(1)).cast("bigint").alias("count"),
-        F.greatest(F.lit(1), F.approx_count_distinct("volume_id", rsd=0.01)).cast("bigint").alias("n_volumes_estimate"))
+    """Per term: occurrences and the number of volumes holding it.
+
+    Both are exact: two small counts cost less than a sketch for every term.
+    """
+    return term_totals(term_volume_entries(files)).withColumnRenamed("n_volumes", "n_volumes_estimate")
 
 
 def term_growth_by_day(files: DataFrame) -> DataFrame:

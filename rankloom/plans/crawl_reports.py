@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +19,15 @@ from rankloom.sources import tables as T
 AS_OF = "2026-06-15 00:00:00+00:00"
 
 
-def merge_page_crawls(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
-    """Fold the whole feed into the stored link-list table and return the live pages."""
+def merge_page_crawls(spark: SparkSession, folder: str, store_root: str | None = None,
+                      feed: str | None = None) -> DataFrame:
+    """Fold the whole feed into the stored link-list table and return the live pages.
+
+    A ``feed`` name that the store has already merged is skipped; without a name the feed is
+    always merged, which changes nothing where its fetches are already in the store.
+    """
     store = CrawlStore(spark, store_root or scratch_path(spark, "crawl-store"))
-    store.apply(T.page_crawls(spark, folder), "full-feed")
+    store.apply(T.page_crawls(spark, folder), feed or f"feed-{uuid.uuid4().hex}")
     store.compact()
     return store.live_links()
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankloom.functions.links import id_text, parsed_link_line
+from rankloom.functions.links import id_text
 from rankloom.operators import graph as G
 from rankloom.operators.ordering import top_k
 from rankloom.sources import tables as T
@@ -185,22 +185,21 @@ TITLE_ISSUES = ["blank", "repeated", "tab", "untrimmed"]
 def title_line_issues(spark: SparkSession, folder: str) -> DataFrame:
     """Title lines that are blank, untrimmed, hold a tab, or repeat another line's exact text."""
     titles = T.title_lines(spark, folder)
-    repeated = (titles.groupBy("title").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-                .select("title", F.lit(True).alias("_repeated")))
     t = F.col("title")
     blank = t.rlike(r"^[ \t]*\z")
+    named = titles.where(~blank)
+    repeated = (named.groupBy("title").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+                .select("title", F.lit(True).alias("_repeated")))
+    # Blank titles never count as repeated; left out of the join, they don't meet in one task.
+    marked = named.join(repeated, "title", "left").unionByName(
+        titles.where(blank).withColumn("_repeated", F.lit(False)))
     checks = {
         "blank": blank,
-        "repeated": ~blank & F.coalesce(F.col("_repeated"), F.lit(False)),
+        "repeated": F.col("_repeated"),
         "tab": t.contains("\t"),
         "untrimmed": ~blank & t.rlike(r"^[ \t]|[ \t]\z"),
     }
     issues = F.filter(F.array(*[F.when(checks[k], F.lit(k)) for k in TITLE_ISSUES]), lambda x: x.isNotNull())
-    return (titles.join(repeated, "title", "left")
+    return (marked
             .select("line_no", "title", issues.alias("issues"))
             .where(F.size("issues") > 0))
-
-
-def parse_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Every links-file line with whether it parses, without failing (for inspection)."""
-    return T.link_lines(spark, folder).select("line_no", "line", parsed_link_line("line")["ok"].alias("ok"))

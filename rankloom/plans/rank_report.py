@@ -4,10 +4,10 @@
 
 1. Load both files; the first bad links line (in file order) fails the job, quoted.
 2. Prepare the graph once (a page id declared twice fails the job, named).
-3. Ideal ranks, 25 rounds; label with titles, order best first, write ``IDEAL_OUT``
-   as one ``title<TAB>rank`` file.
-4. Taxed ranks (damping 0.85), 25 rounds; the same into ``TAXED_OUT``. The ideal
-   output stays in place if this half fails.
+3. Run 25 rounds of the ideal and the taxed model (damping 0.85) in one loop.
+4. Label the ideal ranks with titles, order them best first and write ``IDEAL_OUT`` as
+   one ``title<TAB>rank`` file; then the taxed ranks into ``TAXED_OUT``. The ideal
+   output stays in place if the taxed one fails.
 
 An existing output folder is an error; ranks are printed as Java prints a double.
 """
@@ -32,15 +32,11 @@ def rank_report(spark: SparkSession, links_path: str, titles_path: str, ideal_ou
     links = read_adjacency(spark, links_path, check_first=True)
     titles = read_titles(spark, titles_path)
     taxed_mode = P.Mode("taxed", damping)
-    graph = P.prepare_graph(links, 1)
-    try:
-        ideal = order_by_rank(attach_titles(P.mode_ranks(P.iterate(graph, [P.IDEAL], iterations), P.IDEAL), titles))
-        write_ranking(ideal, ideal_out)
-        taxed = order_by_rank(attach_titles(
-            P.mode_ranks(P.iterate(graph, [taxed_mode], iterations), taxed_mode), titles))
-        write_ranking(taxed, taxed_out)
-    finally:
-        graph.release()
+    ranks = P.run_modes(links, [P.IDEAL, taxed_mode], iterations)
+    ideal = order_by_rank(attach_titles(P.mode_ranks(ranks, P.IDEAL), titles))
+    write_ranking(ideal, ideal_out)
+    taxed = order_by_rank(attach_titles(P.mode_ranks(ranks, taxed_mode), titles))
+    write_ranking(taxed, taxed_out)
     return (ideal.select(F.lit("ideal").alias("mode"), "position", "id", "title", "rank")
             .unionByName(taxed.select(F.lit("taxed").alias("mode"), "position", "id", "title", "rank")))
 

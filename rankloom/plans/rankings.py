@@ -111,7 +111,7 @@ def resumable_taxed_ranking(spark: SparkSession, links: DataFrame, titles: DataF
     if done is not None:
         return store.read(done).select("position", "id", "title", "rank")
     mode = P.Mode("taxed", damping)
-    graph = P.prepare_graph(links, 1)
+    graph = P.prepare_graph(links)
     try:
         vector = resume_iterate(graph, [mode], iterations, store, max_rounds)
     finally:

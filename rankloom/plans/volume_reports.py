@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rankloom.operators import volumes as V
-from rankloom.session import scratch_path
+from rankloom.session import cut_lineage, scratch_path
 from rankloom.sources import tables as T
 from rankloom.sources.versioned import VersionedTable
 
@@ -23,7 +23,7 @@ def term_volume_entries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_terms(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
-    return V.top_terms(V.volume_index(T.volume_files(spark, folder)), k)
+    return V.top_terms(V.term_volume_entries(T.volume_files(spark, folder)), k)
 
 
 def volume_token_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,24 +45,28 @@ def volume_files_skipped(spark: SparkSession, folder: str) -> DataFrame:
 def stored_records(spark: SparkSession, folder: str, root: str | None = None) -> VersionedTable:
     """Write the volume index, in flat form, as the first version of a stored records table."""
     table = VersionedTable(spark, root or scratch_path(spark, "volume-records"))
-    table.commit(V.flat_from_records(V.volume_index(T.volume_files(spark, folder))), "index")
+    table.commit(V.flat_from_entries(V.term_volume_entries(T.volume_files(spark, folder))), "index")
     return table
 
 
-def apply_volume_updates(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Merge the whole correction feed into the stored records table; return the new records.
+def corrected_entries(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Merge the whole correction feed into the stored records table; return its new flat form.
 
     A one-shot merge writes the next version directly; streams use
     :class:`~rankloom.operators.volume_store.VolumeStore`, which appends per-batch deltas.
     """
     table = stored_records(spark, folder, root)
-    merged = table.commit(V.upsert_entries(table.current(), T.volume_updates(spark, folder)), "updates")
-    return V.records_from_flat(merged)
+    return table.commit(V.upsert_entries(table.current(), T.volume_updates(spark, folder)), "updates")
+
+
+def apply_volume_updates(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The stored records after the correction feed."""
+    return V.records_from_flat(corrected_entries(spark, folder, root))
 
 
 def volume_summary(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Summaries of the corrected records; also written as ``term<TAB>count<TAB>n_volumes`` lines."""
-    summary = V.volume_summary(apply_volume_updates(spark, folder))
+    summary = cut_lineage(V.summary_from_flat(corrected_entries(spark, folder)))
     out = out or scratch_path(spark, "volume-summary")
     summary.selectExpr("concat(term, '\t', summary) AS value").write.mode("errorifexists").text(out)
     return summary

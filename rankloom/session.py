@@ -2,27 +2,25 @@
 
 Iterative jobs (the ranking loops) and jobs that stage intermediate tables need a
 folder that every executor can reach. The cluster names it in
-``spark.checkpoint.dir``; it is only invented here when the session has none
-(local runs and tests).
+``spark.checkpoint.dir``; where the session has none, a folder in its warehouse is used.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """Return the session's shared checkpoint folder, creating a local one only if unset."""
+    """Return the session's shared checkpoint folder, or one in the warehouse if unset."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        configured = tempfile.mkdtemp(prefix="rankloom-ckpt-")
+        configured = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/rankloom-checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
@@ -45,16 +43,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer partitions than task slots over all of them.
-
-    A small table stored as one file reads as one split, so per-row work (parsing,
-    tokenising) would run in one task. Large inputs already have many splits and are
-    returned unchanged, without a shuffle.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df

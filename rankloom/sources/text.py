@@ -25,7 +25,8 @@ from rankloom.session import cut_lineage
 def _marked_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return spark.read.option("lineSep", "\n").text(path).select(
         F.col("value").alias("text"),
-        F.col("_metadata.file_path").alias("_file"),
+        # The path comes URL-encoded, but with plain plus signs; files are ordered by their real names.
+        F.url_decode(F.regexp_replace("_metadata.file_path", r"\+", "%2B")).alias("_file"),
         F.col("_metadata.file_block_start").alias("_start"),
         F.monotonically_increasing_id().alias("_seq"),
     )
@@ -74,7 +75,10 @@ def load_graph(spark: SparkSession, links_path: str | list[str], titles_path: st
 
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """``(path, length, content)``: one row per non-empty, non-hidden file under ``path``, recursively."""
+    """``(path, length, content)``: one row per non-empty, non-hidden file under ``path``, recursively.
+
+    Files are hidden if their own name or that of a folder below ``path`` starts with ``_`` or ``.``.
+    """
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
              .select("path", "length", "content"))
     name = F.element_at(F.split("path", "/"), -1)
@@ -89,15 +93,13 @@ def ranking_lines(ranking: DataFrame) -> DataFrame:
 def write_ranking(ranking: DataFrame, path: str, single_file: bool = True) -> None:
     """Write ``(position, title, rank)`` best first as ``title<TAB>rank`` text; an existing folder is an error.
 
-    The rows are sorted by a distributed range sort. With ``single_file`` the sorted
-    partitions are concatenated in order by one writer task into one part file;
-    otherwise each sorted partition is its own part file, and the files in name order
+    With ``single_file`` one task sorts (on disk where needed) and writes one part file.
+    Otherwise the rows are sorted by a distributed range sort, each sorted partition is its own part file, and the files in name order
     hold the ranking in order (for rankings too large for one writer).
     """
-    lines = ranking_lines(ranking.orderBy("position"))
-    if single_file:
-        lines = lines.coalesce(1)
-    lines.write.mode("errorifexists").text(path)
+    ordered = (ranking.repartition(1).sortWithinPartitions("position") if single_file
+               else ranking.orderBy("position"))
+    ranking_lines(ordered).write.mode("errorifexists").text(path)
 
 
 def read_ranking(spark: SparkSession, path: str) -> DataFrame:

@@ -10,8 +10,9 @@
 * The watermark trails the greatest fetch time by the lateness bound plus a margin for
   fetch clocks that run ahead of the feed, so no on-time row is ever behind it when
   the feed arrives in order; a window is appended once the watermark passes its end.
-* ``drain`` finishes a stream that has ended for good: windows still open are computed
-  from the same rule over the input and appended, so the result covers the whole feed.
+* Rows of files that arrive far out of order can fall behind the watermark, which drops
+  them. ``settled`` recounts a feed that has ended by the same rule, so its windows are
+  whole in any order of arrival and include those the watermark had not closed.
 """
 
 from __future__ import annotations
@@ -23,8 +24,6 @@ from pyspark.sql.streaming import StreamingQuery
 from rankloom.operators.crawls import status_windows
 from rankloom.streaming.crawl_stream import FEED_SCHEMA, feed_stream
 
-WINDOW_SCHEMA = "window_start TIMESTAMP, status INT, crawls BIGINT, pages BIGINT"
-
 
 def _late(col_received="received_at", col_crawled="crawled_at", hours: int = 6):
     return F.col(col_received) > F.col(col_crawled) + F.expr(f"INTERVAL {hours} HOURS")
@@ -53,25 +52,9 @@ def start(spark: SparkSession, watch: str, out: str, late_out: str, checkpoints:
     return queries
 
 
-def emitted(spark: SparkSession, out: str) -> DataFrame:
-    try:
-        return spark.read.schema(WINDOW_SCHEMA).parquet(out)
-    except Exception:
-        return spark.createDataFrame([], WINDOW_SCHEMA)
-
-
-def drain(spark: SparkSession, feed: DataFrame, out: str, lateness_hours: int = 6) -> DataFrame:
-    """All windows of a finished feed: the emitted ones plus those the watermark had not closed.
-
-    Windows are closed in watermark order, so every window starting at or before the
-    latest emitted one is already final; only the rows after it are counted again.
-    """
-    done = emitted(spark, out)
-    last = done.agg(F.max("window_start").alias("t")).first()["t"]
-    tail = feed if last is None else feed.where(F.col("crawled_at") >= F.lit(last) + F.expr("INTERVAL 1 HOUR"))
-    rest = status_windows(tail, lateness_hours).join(
-        done.select("window_start", "status"), ["window_start", "status"], "left_anti")
-    return done.unionByName(rest)
+def settled(feed: DataFrame, lateness_hours: int = 6) -> DataFrame:
+    """All windows of a feed that has ended, whatever the order its files arrived in."""
+    return status_windows(feed, lateness_hours)
 
 
 def read_feed(spark: SparkSession, watch: str) -> DataFrame:

@@ -14,6 +14,7 @@ def spark():
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.checkpoint.dir", checkpoints)
+               .config("spark.sql.warehouse.dir", f"{checkpoints}/warehouse")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():

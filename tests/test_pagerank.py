@@ -1,4 +1,4 @@
-"""Golden graphs: exact values after 1 and 25 rounds, in both modes and both physical paths."""
+"""Golden graphs: exact values after 1 and 25 rounds, in both modes, with whole and with split lists."""
 
 from fractions import Fraction as Fr
 
@@ -77,14 +77,13 @@ def test_one_round(spark, graph, mode):
         assert got[k] == pytest.approx(float(v), abs=1e-15)
 
 
-BUCKETED = [k for k in sorted(AFTER_25) if k[0] in ("dead_end", "undeclared", "multi", "chain")]
-CASES_25 = [(g, m, "broadcast") for g, m in sorted(AFTER_25)] + [(g, m, "bucketed") for g, m in BUCKETED]
+SPLIT = [k for k in sorted(AFTER_25) if k[0] in ("dead_end", "undeclared", "multi", "chain")]
+CASES_25 = [(g, m, 100) for g, m in sorted(AFTER_25)] + [(g, m, 1) for g, m in SPLIT]
 
 
-@pytest.mark.parametrize("graph,mode,path", CASES_25)
-def test_twenty_five_rounds(spark, graph, mode, path):
-    kw = {} if path == "broadcast" else {"broadcast_limit": -1, "hub_degree": 1}
-    got = run(spark, GRAPHS[graph], mode, 25, **kw)
+@pytest.mark.parametrize("graph,mode,hub_degree", CASES_25)
+def test_twenty_five_rounds(spark, graph, mode, hub_degree):
+    got = run(spark, GRAPHS[graph], mode, 25, hub_degree=hub_degree)
     want = AFTER_25[(graph, mode)]
     assert set(got) == set(want), "an id that is not listed must have no row"
     for k, v in want.items():
@@ -163,13 +162,6 @@ def test_caller_supplied_n_sets_start_and_teleport(spark):
     assert got == pytest.approx({1: 0.15 / 4 + 0.85 * 0.125, 2: 0.15 / 4 + 0.85 * 0.125}, abs=1e-15)
 
 
-def test_refused_catalog_falls_back_to_partitioned_edges(spark, monkeypatch):
-    from pyspark.errors import AnalysisException
-
-    def refuse(*args, **kwargs):
-        raise AnalysisException(message="table creation refused")
-
-    monkeypatch.setattr(P, "_bucketed", refuse)
-    with pytest.warns(UserWarning, match="bucketed edge table unavailable"):
-        got = run(spark, GRAPHS["multi"], "taxed", 25, broadcast_limit=-1, hub_degree=1)
-    assert got == pytest.approx(AFTER_25[("multi", "taxed")], abs=1e-11)
+def test_tables_of_a_run_are_dropped(spark):
+    run(spark, GRAPHS["chain"], "taxed", 1)
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("rankloom_edges_")]

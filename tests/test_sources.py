@@ -133,3 +133,19 @@ def test_ranking_in_ordered_part_files(spark, tmp_dir):
     assert len([f for f in os.listdir(out) if f.startswith("part-")]) > 1
     back = X.read_ranking(spark, out).orderBy("position").collect()
     assert [(r["position"], r["title"]) for r in back] == [(i, f"t{i}") for i in range(1, 2001)]
+
+
+def test_files_are_taken_in_the_order_of_their_real_names(spark, tmp_dir):
+    for name, title in (("a!b", "third"), ("a b", "first"), ("a b+c", "second")):
+        with open(f"{tmp_dir}/{name}", "w") as file:
+            file.write(title + "\n")
+    rows = X.read_titles(spark, tmp_dir).orderBy("id").collect()
+    assert [r["title"] for r in rows] == ["first", "second", "third"]
+
+
+def test_ranking_titles_with_odd_line_breaks_read_back(spark, tmp_dir):
+    titles = ["a\rb", "c\u0085d", "e\u2028f", "tab\tinside", ""]
+    ranking = spark.createDataFrame([(i + 1, t, 1.0 / (i + 1)) for i, t in enumerate(titles)],
+                                    "position BIGINT, title STRING, rank DOUBLE")
+    X.write_ranking(ranking.orderBy("rank"), f"{tmp_dir}/out")
+    assert [r["title"] for r in X.read_ranking(spark, f"{tmp_dir}/out").orderBy("position").collect()] == titles

@@ -3,6 +3,8 @@
 import os
 from datetime import datetime, timedelta
 
+import pytest
+
 from rankloom.operators import crawls as C
 from rankloom.operators.crawl_store import CrawlStore
 from rankloom.sources.versioned import CommittedAppends, VersionedTable
@@ -64,7 +66,8 @@ def test_committed_appends_skip_a_known_tag(spark, tmp_dir):
     assert versions.current().count() == 5
 
 
-def test_status_windows_stream_equals_batch_across_a_restart(spark, tmp_dir):
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_status_windows_are_whole_in_any_order_of_arrival(spark, tmp_dir, newest_first):
     watch = os.path.join(tmp_dir, "watch")
     out, late, ckpt = (os.path.join(tmp_dir, p) for p in ("counts", "late", "ckpt"))
     first = [
@@ -78,14 +81,15 @@ def test_status_windows_stream_equals_batch_across_a_restart(spark, tmp_dir):
         row(5, 3, T0 + timedelta(minutes=30), T0 + timedelta(hours=7)),          # late: over 6 h
         row(6, 4, T0 + timedelta(hours=9), T0 + timedelta(hours=9)),
     ]
-    for rows in (first, second):
+    for rows in (second, first) if newest_first else (first, second):
         feed(spark, rows).coalesce(1).write.mode("append").parquet(watch)
         for q in status_windows.start(spark, watch, out, late, ckpt):
             q.awaitTermination()
-    result = status_windows.drain(spark, status_windows.read_feed(spark, watch), out)
-    got = sorted((r["window_start"], r["status"], r["crawls"], r["pages"]) for r in result.collect())
-    want = sorted((r["window_start"], r["status"], r["crawls"], r["pages"])
-                  for r in C.status_windows(feed(spark, first + second)).collect())
+    result = status_windows.settled(status_windows.read_feed(spark, watch))
+    rows = result.collect()
+    start = min(r["window_start"] for r in rows)
+    got = sorted(((r["window_start"] - start) // timedelta(hours=1), r["status"], r["crawls"], r["pages"]) for r in rows)
+    want = [(0, 200, 1, 1), (0, 404, 1, 1), (1, 200, 1, 1), (9, 200, 1, 1)]
     assert got == want
     assert [r["crawl_id"] for r in spark.read.parquet(late).collect()] == [5]
 

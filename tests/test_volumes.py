@@ -100,3 +100,13 @@ def test_skipped_and_duplicate_files(spark, data_root):
     got = {r["first_path"]: list(r["paths"]) for r in volume_reports.duplicate_volume_files(spark, folder).collect()}
     assert got == want
     assert T.volume_files(spark, folder).count() == len(files)
+
+
+def test_record_with_an_empty_map_keeps_its_count(spark):
+    records = spark.createDataFrame([("x", 5, {}), ("y", 2, {"a": 1, "b": 1})],
+                                    "term STRING, count BIGINT, volume_ids MAP<STRING,BIGINT>")
+    updates = spark.createDataFrame([(1, "y", "a", 7)], "update_id BIGINT, term STRING, volume_id STRING, value BIGINT")
+    flat = V.upsert_entries(V.flat_from_records(records), updates)
+    assert {r["term"]: (r["count"], dict(r["volume_ids"])) for r in V.records_from_flat(flat).collect()} == {
+        "x": (5, {}), "y": (2, {"a": 7, "b": 1})}
+    assert {r["term"]: r["summary"] for r in V.summary_from_flat(flat).collect()} == {"x": "5\t0", "y": "2\t2"}
