@@ -105,12 +105,13 @@ def parse(pages: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_pylist([page_row(r) for r in rows.to_pylist()], schema)
 
     block = pa.list_(pa.struct([("node", pa.string()), ("text", pa.string())]))
-    schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("host", pa.string()), ("blocks", block),
+    schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("host", pa.string()), ("digest", pa.int64()),
+                        ("blocks", block),
                         ("nodes", pa.list_(pa.struct([("node", pa.string()), ("parent", pa.string()),
                                                       ("content", pa.int64())])))])
     path = scratch_path(pages.sparkSession, "pages")
     pages.select("page_id", "url", "html").mapInArrow(
-        run, "page_id long, url string, host string, blocks array<struct<node string, text string>>, "
+        run, "page_id long, url string, host string, digest long, blocks array<struct<node string, text string>>, "
              "nodes array<struct<node string, parent string, content long>>"
     ).write.option("compression", "zstd").parquet(path)
     return pages.sparkSession.read.parquet(path)
@@ -124,6 +125,7 @@ def page_row(page: dict) -> dict:
     nodes = [{"node": n, "parent": n.rpartition("/")[0], "content": fingerprint(t)} for n, t in contents.items()]
     nodes += [{"node": n, "parent": None, "content": fingerprint(c)} for n, c in parsed.children.items()]
     return {"page_id": page["page_id"], "url": page["url"], "host": host, "nodes": nodes,
+            "digest": fingerprint([part for block in parsed.blocks for part in block]),
             "blocks": [{"node": n, "text": t} for n, t in parsed.blocks]}
 
 
@@ -136,9 +138,11 @@ def fingerprint(parts: list[str]) -> int:
 def node_entropies(parsed: DataFrame) -> DataFrame:
     """``(host, node, leaf, pages, entropy)``; entropy runs from 0, all pages alike, to 1, all different.
 
-    Host ``*`` stands for all hosts together. Contents are counted before hosts are merged.
+    Host ``*`` stands for all hosts together. Contents are counted before hosts are merged. Copies of a page
+    on one host count once, as they would make its article look like furniture.
     """
-    seen = (parsed.select("host", F.explode("nodes").alias("n"))
+    seen = (parsed.select("host", "digest", "nodes").dropDuplicates(["host", "digest"])
+            .select("host", F.explode("nodes").alias("n"))
             .groupBy("host", F.col("n.node").alias("node"), F.col("n.parent").isNotNull().alias("leaf"), "n.content")
             .agg(F.count("*").alias("k")))
     seen = cut_lineage(seen)

@@ -177,3 +177,15 @@ def test_main_text_without_furniture(spark):
     got = {r["page_id"]: r["text"] for r in site_style.main_text(
         spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == {i: f"Head & {i}\n\nSome bold text {i * 31} end\n\nLast {i}" for i in range(40)} | {90: "", 91: ""}
+
+
+def page_texts(spark, pages):
+    rows = [(i, f"http://site.example/{i}", html) for i, html in enumerate(pages)]
+    return {r["page_id"]: r["text"] for r in site_style.main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+
+
+def test_copies_of_a_page_do_not_hide_its_host(spark):
+    names = ["copy"] * 70 + [f"page {i}" for i in range(30)]
+    got = page_texts(spark, [f"<body><div>Welcome</div><article><p>Text of {n}</p></article></body>" for n in names])
+    assert got == {i: f"Text of {n}" for i, n in enumerate(names)}
