@@ -30,9 +30,18 @@ ARRANGEMENT = 0.1
 BROADCAST_HOSTS = 100_000
 
 HIDDEN = {"head", "title", "script", "style", "noscript", "template", "svg", "iframe", "object"}
-FURNITURE = {"nav", "footer", "aside", "form", "button", "select", "textarea", "menu", "dialog"}
+FURNITURE = {"nav", "footer", "aside", "menu", "dialog"}
+#: Form controls. A form itself may hold the whole page.
+CONTROLS = {"button", "select", "textarea"}
 FURNITURE_NAME = re.compile(r"(^|[\s_-])(ads?|advert\w*|banner|sponsor\w*|cookies?|consent|notice|comments?|disqus|"
                             r"sidebar|menu|nav\w*|breadcrumbs?|footer|share|social|related|newsletter|popup)($|[\s_-])", re.I)
+#: Names of elements that lie around a page's parts, furniture or not, or say which parts it has.
+WRAPPER_NAME = re.compile(r"(^|[_-])(has|with|without|no)[_-]|[_-](wrap|wrapper|container|page|site|layout|main|outer|grid|row|"
+                          r"open|closed|enabled|disabled)$", re.I)
+#: Readers' words and links to other pages are articles of their own at times.
+OTHERS_NAME = re.compile(r"(^|[\s_-])(comments?|disqus|related)($|[\s_-])", re.I)
+#: How firmly an element's text is taken for something else than main text.
+SHOWN, LOOKS_LIKE_FURNITURE, IS_FURNITURE, NEVER_SHOWN = range(4)
 BLOCKS = {"address", "article", "aside", "blockquote", "body", "caption", "dd", "details", "div", "dl", "dt", "fieldset",
           "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "html", "li",
           "main", "nav", "ol", "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul"}
@@ -43,12 +52,27 @@ CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr",
 SPACE = re.compile(r"\s+")
 
 
+def mark_of(tag: str, names: str) -> int:
+    """What an element's tag and names say about its text."""
+    if tag in HIDDEN or tag in CONTROLS:
+        return NEVER_SHOWN
+    if tag in FURNITURE:
+        return IS_FURNITURE
+    # these keep their text whatever they are called
+    if tag in ("html", "body", "article", "main"):
+        return SHOWN
+    names = " ".join(n for n in names.split() if not WRAPPER_NAME.search(n))
+    if OTHERS_NAME.search(names):
+        return IS_FURNITURE
+    return LOOKS_LIKE_FURNITURE if FURNITURE_NAME.search(names) else SHOWN
+
+
 class Page(HTMLParser):
     """Collects a page's text blocks with their place in the tree, and each node's arrangement."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = []  # tag, place, whether its text is never main text
+        self.open: list[tuple[str, str, int]] = []  # tag, place, mark
         self.blocks: list[tuple[str, str]] = []
         self.children: dict[str, list[str]] = {}
         self.text: list[str] = []
@@ -59,10 +83,14 @@ class Page(HTMLParser):
     def end_block(self) -> None:
         text = SPACE.sub(" ", "".join(self.text)).strip()
         self.text = []
-        if text and not (self.open and self.open[-1][2]):
+        if text:
             self.blocks.append((self.open[-1][1] if self.open else "", text))
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag in CONTROLS:
+            # inside a line of text, which goes on after it
+            self.open.append((tag, self.open[-1][1] if self.open else "", NEVER_SHOWN))
+            return
         if tag not in BLOCKS and tag not in HIDDEN:
             if tag == "br":
                 self.text.append(" ")
@@ -74,23 +102,25 @@ class Page(HTMLParser):
         while self.open and self.open[-1][0] in ends:
             self.open.pop()
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-        _, above, hidden = self.open[-1] if self.open else ("", "", False)
+        _, above, mark = self.open[-1] if self.open else ("", "", SHOWN)
         place = f"{above}/{tag}" + (f".{names.split()[0]}" if names.split() else "")
         styles = self.children.setdefault(above, [])
         if not styles or styles[-1] != place:
             styles.append(place)
-        # article and main keep their text whatever they are called
-        named = tag not in ("html", "body", "article", "main") and bool(FURNITURE_NAME.search(names))
-        self.open.append((tag, place, hidden or tag in HIDDEN or tag in FURNITURE or named))
+        if mark == LOOKS_LIKE_FURNITURE and tag == "article" or mark < NEVER_SHOWN and tag == "main":
+            mark = SHOWN
+        self.open.append((tag, place, max(mark, mark_of(tag, names))))
 
     def handle_endtag(self, tag: str) -> None:
         if any(tag == t for t, _, _ in self.open):
-            self.end_block()
+            if tag not in CONTROLS:
+                self.end_block()
             while self.open.pop()[0] != tag:
                 pass
 
     def handle_data(self, data: str) -> None:
-        self.text.append(data)
+        if not self.open or self.open[-1][2] == SHOWN:
+            self.text.append(data)
 
 
 def host_of(url: str | None) -> str:

@@ -189,3 +189,13 @@ def test_copies_of_a_page_do_not_hide_its_host(spark):
     names = ["copy"] * 70 + [f"page {i}" for i in range(30)]
     got = page_texts(spark, [f"<body><div>Welcome</div><article><p>Text of {n}</p></article></body>" for n in names])
     assert got == {i: f"Text of {n}" for i, n in enumerate(names)}
+
+
+def test_wrappers_named_like_furniture_keep_their_articles(spark):
+    wrappers = ["<form id='aspnetForm'><button>Go {0}</button>{1}</form>", "<div class='content-sidebar-wrap'>{1}</div>",
+                "<div class='page has-sidebar'>{1}</div>", "<div class='sidebar'><article>{1}</article></div>",
+                "<div class='banner'><main>{1}</main></div>",
+                "<main>{1}</main><div class='comments'><article>Reader {0}</article></div>",
+                "<p>Text <select><option>A{0}</select>of {0}</p><div class='site-footer'>At {0}</div>"]
+    got = page_texts(spark, [f"<body>{w.format(i, f'<p>Text of {i}</p>')}</body>" for i, w in enumerate(wrappers * 5)])
+    assert got == {i: f"Text of {i}" for i in range(35)}
