@@ -13,9 +13,8 @@ import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankloom.llm.words import slices
@@ -26,8 +25,8 @@ THRESHOLD = 0.55
 PRIOR_PAGES = 30
 #: Share of a node's importance that comes from the arrangement of its children.
 ARRANGEMENT = 0.1
-#: Up to this many hosts, their cut nodes are broadcast to the pages; beyond, pages are shuffled by host.
-BROADCAST_HOSTS = 100_000
+#: Up to so many cut nodes in all and of one host, they are broadcast to the pages; beyond, each block is joined by itself.
+BROADCAST_CUTS, BROADCAST_CUTS_OF_HOST = 200_000, 1_000
 
 HIDDEN = {"head", "title", "script", "style", "noscript", "template", "svg", "iframe", "object"}
 FURNITURE = {"nav", "footer", "aside", "menu", "dialog"}
@@ -50,6 +49,8 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
              "th": {"td", "th"}}
 SPACE = re.compile(r"\s+")
+#: What a name has of its page alone, as in post-123; a slash would split the node's place.
+NUMBERS = re.compile(r"[\d/]+")
 
 
 def mark_of(tag: str, names: str) -> int:
@@ -103,7 +104,7 @@ class Page(HTMLParser):
             self.open.pop()
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         _, above, mark = self.open[-1] if self.open else ("", "", SHOWN)
-        place = f"{above}/{tag}" + (f".{names.split()[0]}" if names.split() else "")
+        place = f"{above}/{tag}" + (f".{NUMBERS.sub('', names.split()[0])}" if names.split() else "")
         styles = self.children.setdefault(above, [])
         if not styles or styles[-1] != place:
             styles.append(place)
@@ -128,35 +129,40 @@ def host_of(url: str | None) -> str:
 
 
 def parse(pages: DataFrame) -> DataFrame:
-    """Parse every page once and store its blocks and what it adds to its host's tree."""
+    """Parse every page once and store its blocks and what it adds to its host's tree, under a number of its own."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch, "html"):
                 yield pa.RecordBatch.from_pylist([page_row(r) for r in rows.to_pylist()], schema)
 
-    block = pa.list_(pa.struct([("node", pa.string()), ("text", pa.string())]))
-    schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("host", pa.string()), ("digest", pa.int64()),
-                        ("blocks", block),
-                        ("nodes", pa.list_(pa.struct([("node", pa.string()), ("parent", pa.string()),
-                                                      ("content", pa.int64())])))])
+    block = pa.list_(pa.struct([("node", pa.int64()), ("text", pa.string())]))
+    node = pa.struct([("node", pa.int64()), ("path", pa.list_(pa.int64())), ("content", pa.int64())])
+    schema = pa.schema([("row", pa.int64()), ("page_id", pa.int64()), ("url", pa.string()), ("host", pa.string()),
+                        ("digest", pa.int64()), ("blocks", block), ("nodes", pa.list_(node))])
     path = scratch_path(pages.sparkSession, "pages")
-    pages.select("page_id", "url", "html").mapInArrow(
-        run, "page_id long, url string, host string, digest long, blocks array<struct<node string, text string>>, "
-             "nodes array<struct<node string, parent string, content long>>"
+    pages.select(F.monotonically_increasing_id().alias("row"), "page_id", "url", "html").mapInArrow(
+        run, "row long, page_id long, url string, host string, digest long, blocks array<struct<node long, text string>>, "
+             "nodes array<struct<node long, path array<long>, content long>>"
     ).write.option("compression", "zstd").parquet(path)
     return pages.sparkSession.read.parquet(path)
 
 
 def page_row(page: dict) -> dict:
+    """Nodes are named by a hash of their place. Those with text have their path from the top, ending in themselves."""
     host, parsed = host_of(page["url"]), Page(page["html"] or "")
     contents: dict[str, list[str]] = {}
-    for node, text in parsed.blocks:
-        contents.setdefault(node, []).append(text.replace(host, "") if host else text)
-    nodes = [{"node": n, "parent": n.rpartition("/")[0], "content": fingerprint(t)} for n, t in contents.items()]
-    nodes += [{"node": n, "parent": None, "content": fingerprint(c)} for n, c in parsed.children.items()]
-    return {"page_id": page["page_id"], "url": page["url"], "host": host, "nodes": nodes,
+    for place, text in parsed.blocks:
+        contents.setdefault(place, []).append(text.replace(host, "") if host else text)
+    above = {p: [p[:i] for i in range(1, len(p) + 1) if p[i:i + 1] in ("/", "")] for p in contents}
+    names = {p: fingerprint([p]) for p in {*contents, *parsed.children}.union(*above.values())}
+    nodes = [{"node": names[p], "path": [names[a] for a in above[p]], "content": fingerprint(t)}
+             for p, t in contents.items()]
+    # The arrangement of children matters where there is text in them.
+    filled = {a for path in above.values() for a in path[:-1]}
+    nodes += [{"node": names[p], "path": None, "content": fingerprint(c)} for p, c in parsed.children.items() if p in filled]
+    return {"row": page["row"], "page_id": page["page_id"], "url": page["url"], "host": host, "nodes": nodes,
             "digest": fingerprint([part for block in parsed.blocks for part in block]),
-            "blocks": [{"node": n, "text": t} for n, t in parsed.blocks]}
+            "blocks": [{"node": names[p], "text": t} for p, t in parsed.blocks]}
 
 
 def fingerprint(parts: list[str]) -> int:
@@ -166,51 +172,54 @@ def fingerprint(parts: list[str]) -> int:
 
 
 def node_entropies(parsed: DataFrame) -> DataFrame:
-    """``(host, node, leaf, pages, entropy)``; entropy runs from 0, all pages alike, to 1, all different.
+    """``(host, node, path, pages, entropy)``; entropy runs from 0, all pages alike, to 1, all different.
 
+    Rows with a path are about a node's text, the others about the arrangement of its children.
     Host ``*`` stands for all hosts together. Contents are counted before hosts are merged. Copies of a page
     on one host count once, as they would make its article look like furniture.
     """
     seen = (parsed.select("host", "digest", "nodes").dropDuplicates(["host", "digest"])
             .select("host", F.explode("nodes").alias("n"))
-            .groupBy("host", F.col("n.node").alias("node"), F.col("n.parent").isNotNull().alias("leaf"), "n.content")
+            .groupBy("host", F.col("n.node").alias("node"), F.col("n.path").alias("path"), "n.content")
             .agg(F.count("*").alias("k")))
     seen = cut_lineage(seen)
-    everywhere = seen.groupBy("node", "leaf", "content").agg(F.sum("k").alias("k")).withColumn("host", F.lit("*"))
+    everywhere = seen.groupBy("node", "path", "content").agg(F.sum("k").alias("k")).withColumn("host", F.lit("*"))
     total = F.sum("k")
     entropy = F.log(total) - F.sum(F.col("k") * F.log("k")) / total
-    return (seen.unionByName(everywhere).groupBy("host", "node", "leaf")
+    return (seen.unionByName(everywhere).groupBy("host", "node", "path")
             .agg(total.alias("pages"), F.when(total > 1, entropy / F.log(total)).otherwise(1.0).alias("entropy")))
 
 
 def cut_nodes(parsed: DataFrame) -> DataFrame:
-    """``(host, cut)``: the text nodes of each host's tree that lie in a branch of low importance."""
-    nodes = cut_lineage(node_entropies(parsed))
+    """``(host, node)``: the text nodes of each host's tree that lie in a branch of low importance.
+
+    A node is as important as its best text, seen through the arrangements on the way up to it. So each text
+    node is carried up its path by itself, and no task holds a host's tree.
+    """
+    nodes = cut_lineage(node_entropies(parsed)).withColumn("leaf", F.col("path").isNotNull())
     overall = nodes.where("host = '*'").select("node", "leaf", F.col("entropy").alias("usual"))
     importance = (F.col("pages") * F.col("entropy") + PRIOR_PAGES * F.col("usual")) / (F.col("pages") + PRIOR_PAGES)
-    own = nodes.where("host <> '*'").join(overall, ["node", "leaf"]).select(
-        "host", "node", "leaf", importance.alias("importance"))
-
-    def weigh(tree: pd.DataFrame) -> pd.DataFrame:
-        # One host's distinct nodes, not its pages.
-        leaves = dict(zip(tree.node[tree.leaf], tree.importance[tree.leaf]))
-        arrangement = dict(zip(tree.node[~tree.leaf], tree.importance[~tree.leaf]))
-        below: dict[str, list[float]] = {}
-        for node in sorted({*leaves, *arrangement}, key=lambda n: -n.count("/")):
-            parts = below.get(node, []) + ([leaves[node]] if node in leaves else [])
-            if not parts:
-                continue
-            value = max(parts)
-            if node in below:
-                value = (1 - ARRANGEMENT) * value + ARRANGEMENT * arrangement.get(node, value)
-            below.setdefault(node.rpartition("/")[0], []).append(value)
-            arrangement[node] = value
-        def low(node: str) -> bool:
-            return leaves.get(node, 1) < THRESHOLD or any(
-                arrangement.get(node[:i], 1) < THRESHOLD for i in range(1, len(node) + 1) if node[i:i + 1] in ("/", ""))
-        return pd.DataFrame({"host": [tree.host.iloc[0]], "cut": [[n for n in leaves if low(n)]]})
-
-    return own.groupBy("host").applyInPandas(weigh, "host string, cut array<string>")
+    own = cut_lineage(nodes.where("host <> '*'").join(overall, ["node", "leaf"]).select(
+        "host", "node", "path", importance.alias("importance")))
+    leaves = own.where("path IS NOT NULL")
+    arrangements = own.where("path IS NULL").select("host", F.col("node").alias("above"),
+                                                    F.col("importance").alias("arrangement"))
+    steps = leaves.select("host", "node", "importance", F.posexplode("path").alias("depth", "above"))
+    climbs = (steps.join(arrangements, ["host", "above"], "left").groupBy("host", "node", "importance")
+              .agg(F.sort_array(F.collect_list(F.struct("depth", "above", "arrangement")), asc=False).alias("steps")))
+
+    def climb(seen: Column, step: Column) -> Column:
+        value = F.coalesce((1 - ARRANGEMENT) * seen["value"] + ARRANGEMENT * step["arrangement"], seen["value"])
+        return F.struct(value.alias("value"), F.concat(seen["found"], F.array(
+            F.struct(step["above"].alias("above"), value.alias("value")))).alias("found"))
+
+    start = F.struct(F.col("importance").alias("value"),
+                     F.array().cast("array<struct<above: long, value: double>>").alias("found"))
+    low = (climbs.select("host", F.explode(F.aggregate("steps", start, climb)["found"]).alias("x"))
+           .groupBy("host", F.col("x.above").alias("above")).agg(F.max("x.value").alias("value"))
+           .where(F.col("value") < THRESHOLD))
+    return (steps.join(low, ["host", "above"], "left_semi").select("host", "node")
+            .unionByName(leaves.where(F.col("importance") < THRESHOLD).select("host", "node")).distinct())
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -220,9 +229,15 @@ def main_text(pages: DataFrame) -> DataFrame:
     one without main text, gives an empty text; pages with a null address share one tree.
     """
     parsed = parse(pages)
-    cuts = cut_lineage(cut_nodes(parsed))
-    if cuts.count() <= BROADCAST_HOSTS:
-        cuts = F.broadcast(cuts)
-    keep = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("cut", b["node"]), F.lit(False)))
-    return (parsed.select("page_id", "url", "host", "blocks").join(cuts, "host", "left")
-            .select("page_id", "url", F.array_join(F.transform(keep, lambda b: b["text"]), "\n\n").alias("text")))
+    cuts = cut_lineage(cut_nodes(parsed).withColumn("cut", F.lit(True)))
+    total, most = cuts.groupBy("host").count().agg(F.sum("count"), F.max("count")).first()
+    if (total or 0) <= BROADCAST_CUTS and (most or 0) <= BROADCAST_CUTS_OF_HOST:
+        of_host = F.broadcast(cuts.groupBy("host").agg(F.collect_list("node").alias("cut")))
+        keep = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("cut", b["node"]), F.lit(False)))
+        return (parsed.select("page_id", "url", "host", "blocks").join(of_host, "host", "left")
+                .select("page_id", "url", F.array_join(F.transform(keep, lambda b: b["text"]), "\n\n").alias("text")))
+    blocks = parsed.select("row", "page_id", "url", "host", F.posexplode_outer("blocks").alias("pos", "block"))
+    kept = F.when(F.col("cut").isNull() & F.col("block").isNotNull(), F.struct("pos", F.col("block.text").alias("text")))
+    return (blocks.withColumn("node", F.col("block.node")).join(cuts, ["host", "node"], "left")
+            .groupBy("row", "page_id", "url").agg(F.array_sort(F.collect_list(kept)).alias("kept"))
+            .select("page_id", "url", F.array_join("kept.text", "\n\n").alias("text")))

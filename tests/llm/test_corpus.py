@@ -199,3 +199,10 @@ def test_wrappers_named_like_furniture_keep_their_articles(spark):
                 "<p>Text <select><option>A{0}</select>of {0}</p><div class='site-footer'>At {0}</div>"]
     got = page_texts(spark, [f"<body>{w.format(i, f'<p>Text of {i}</p>')}</body>" for i, w in enumerate(wrappers * 5)])
     assert got == {i: f"Text of {i}" for i in range(35)}
+
+
+@pytest.mark.parametrize("broadcast", [site_style.BROADCAST_CUTS, 0])
+def test_furniture_in_numbered_articles_is_cut(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(site_style, "BROADCAST_CUTS", broadcast)
+    pages = [f"<body><article id='post-{i}'><p>Text of {i}<p>End {i}</p><div>Read on</div></article></body>" for i in range(40)]
+    assert page_texts(spark, [*pages, ""]) == {i: f"Text of {i}\n\nEnd {i}" for i in range(40)} | {40: ""}
