@@ -59,6 +59,21 @@ def word_features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return (np.concatenate(hashes) % np.uint64(FEATURES)).astype(np.int64), np.concatenate(owners)
 
 
+def words_of(text: str | None) -> list[str]:
+    """A text's words in lower case. The letters of long ones, as of texts without spaces, are cut into consecutive words."""
+    words = (text or "").lower().split()
+    if max(map(len, words), default=0) <= LONGEST_WORD:
+        return words
+    out: list[str] = []
+    for w in words:
+        if len(w) <= LONGEST_WORD:
+            out.append(w)
+        else:
+            letters = "".join(_LETTERS.findall(w))
+            out += [letters[i:i + LONGEST_WORD] for i in range(0, len(letters), LONGEST_WORD)]
+    return out
+
+
 class Lexicon:
     """Numbers distinct words; ``fresh`` has the letters of those that are new."""
 
@@ -68,12 +83,12 @@ class Lexicon:
 
     def sequences(self, texts: list[str | None]) -> list[np.ndarray]:
         """Numbers of each text's words that have letters."""
-        rows = [(t or "").lower().split() for t in texts]
+        rows = [words_of(t) for t in texts]
         for w in set().union(*rows).difference(self.numbers):
             letters = w if w.isalpha() else "".join(_LETTERS.findall(w))
             self.numbers[w] = self.size if letters else -1
             if letters:
-                self.fresh.append(letters[:LONGEST_WORD])
+                self.fresh.append(letters)
                 self.size += 1
         found = [np.fromiter(map(self.numbers.__getitem__, row), np.int64, len(row)) for row in rows]
         return [f[f >= 0] for f in found]

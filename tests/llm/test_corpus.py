@@ -206,3 +206,9 @@ def test_furniture_in_numbered_articles_is_cut(spark, monkeypatch, broadcast):
     monkeypatch.setattr(site_style, "BROADCAST_CUTS", broadcast)
     pages = [f"<body><article id='post-{i}'><p>Text of {i}<p>End {i}</p><div>Read on</div></article></body>" for i in range(40)]
     assert page_texts(spark, [*pages, ""]) == {i: f"Text of {i}\n\nEnd {i}" for i in range(40)} | {40: ""}
+
+
+def test_all_letters_of_a_text_without_spaces_count(spark):
+    rows = [(i, " ".join(["abcab", "bcabc"] if i % 2 else ["xyzxy", "yzxyz"]) * 9, "ab" if i % 2 else "xy") for i in range(40)]
+    model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert language.Labeller(model).label(["abc" * 14 + "xyz" * 200])[0][0] == "xy"
