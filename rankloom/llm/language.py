@@ -13,16 +13,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankloom.llm.words import mixed, slices
+from rankloom.session import cut_lineage
 
 FEATURES = 1 << 16
 #: Words in one chain. Longer texts are a row of chains, all of which count.
 CHAIN = 64
 CACHED_WORDS = 300_000
 LONGEST_WORD = 40
+#: Documents to learn a language from, however many languages there are.
+LEAST_DOCS = 50
 UNKNOWN = "und"
 _LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -135,14 +138,24 @@ def marginals(scores: np.ndarray, present: np.ndarray, transitions: np.ndarray,
     return share, pair.sum((0, 1))
 
 
+def draw(labelled: DataFrame, max_docs: int) -> DataFrame:
+    """``(text, lang)`` of an equal number of documents for each language, in random order."""
+    counts = cut_lineage(labelled.groupBy("lang").agg(F.count("*").alias("n")))
+    share = max(max_docs // max(counts.count(), 1), LEAST_DOCS)
+    # About twice as many as needed are ranked, not all documents of a language.
+    near = (labelled.select("text", "lang", F.xxhash64("doc_id", "text").alias("draw")).join(F.broadcast(counts), "lang")
+            .where(F.pmod("draw", F.lit(1 << 30)) * F.col("n") < 2 * share * (1 << 30)))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    return near.withColumn("place", place).where(F.col("place") <= share).orderBy("draw", "lang").select("text", "lang")
+
+
 def train(labelled: DataFrame, max_docs: int = 1500, rounds: int = 12, rate: float = 0.15) -> Model:
-    """Fit the field on at most ``max_docs`` whole documents of ``labelled (doc_id, text, lang)``.
+    """Fit the field on about ``max_docs`` whole documents of ``labelled (doc_id, text, lang)``.
 
-    The sample is the same for the same rows. A document's words all carry its language.
+    Every language has an equal part in them, of LEAST_DOCS or more, or all its documents if it has fewer. The
+    sample is the same for the same rows. A document's words all carry its language.
     """
-    labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").withColumn("draw", F.xxhash64("doc_id"))
-    last = labelled.select("draw").orderBy("draw").limit(max_docs).agg(F.max("draw")).first()[0]
-    sample = labelled.where(F.col("draw") <= F.lit(last)).orderBy("draw").select("text", "lang").limit(max_docs).collect()
+    sample = draw(labelled.where("text IS NOT NULL AND lang IS NOT NULL"), max_docs).collect()
     languages = sorted({r["lang"] for r in sample})
     if not languages:
         return Model([], np.zeros((FEATURES, 0), np.float32), np.zeros((0, 0)))

@@ -212,3 +212,9 @@ def test_all_letters_of_a_text_without_spaces_count(spark):
     rows = [(i, " ".join(["abcab", "bcabc"] if i % 2 else ["xyzxy", "yzxyz"]) * 9, "ab" if i % 2 else "xy") for i in range(40)]
     model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
     assert language.Labeller(model).label(["abc" * 14 + "xyz" * 200])[0][0] == "xy"
+
+
+def test_rare_languages_are_learned(spark):
+    rows = [(i, f"common words {i}", "common") for i in range(3000)] + [(5000, "seldom read", "rare")]
+    sample = language.draw(spark.createDataFrame(rows, "doc_id long, text string, lang string"), 200).collect()
+    assert collections.Counter(r["lang"] for r in sample) == {"common": 100, "rare": 1}
