@@ -79,18 +79,33 @@ def label_assignments(described: DataFrame) -> DataFrame:
     return described.withColumn("label", F.expr("named * assigned * cast(digits > 0 AS double)"))
 
 
+def training_sample(labelled: DataFrame, max_findings: int) -> DataFrame:
+    """``(label, *FEATURES, weight)``: different findings of each label, the same ones each time.
+
+    Each label has up to half of ``max_findings``, however rare it is. Weights add up to its number of rows.
+    """
+    counted = cut_lineage(labelled.groupBy("label", *FEATURES).agg(F.count("*").alias("n")))
+    of_label = [counted.where(F.col("label") == label).orderBy(F.xxhash64(*FEATURES)).limit(max_findings // 2)
+                for label in (0, 1)]
+    drawn = cut_lineage(of_label[0].unionByName(of_label[1]))
+    part = drawn.groupBy("label").agg(F.sum("n").alias("drawn")).join(
+        counted.groupBy("label").agg(F.sum("n").alias("all")), "label")
+    return cut_lineage(drawn.join(F.broadcast(part), "label").select(
+        "label", *FEATURES, (F.col("n") * F.col("all") / F.col("drawn")).alias("weight")))
+
+
 def judge(described: DataFrame, labelled: DataFrame, max_findings: int = 20_000) -> DataFrame:
     """Add ``score``, the share of trees that take a candidate for a secret, and ``is_secret``.
 
-    ``labelled`` has FEATURES and ``label`` (1 secret, 0 false positive). At most ``max_findings`` of
-    its rows train the forest, the same ones each time. If they have one label only, that label is the score.
+    ``labelled`` has FEATURES and ``label`` (1 secret, 0 false positive). If all its rows have one label, that
+    label is the score.
     """
-    sample = cut_lineage(labelled.select("label", *FEATURES).orderBy(F.xxhash64(*FEATURES)).limit(max_findings))
+    sample = training_sample(labelled, max_findings)
     low, high = sample.agg(F.min("label"), F.max("label")).first()
     if low == high:
         return described.withColumns({"score": F.lit(float(high or 0)), "is_secret": F.lit(bool(high))})
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    forest = RandomForestClassifier(numTrees=24, maxDepth=6, seed=7).fit(vectors.transform(sample))
+    forest = RandomForestClassifier(numTrees=24, maxDepth=6, seed=7, weightCol="weight").fit(vectors.transform(sample))
     scored = forest.transform(vectors.transform(described))
     return (scored.withColumn("score", vector_to_array("probability")[1]).withColumn("is_secret", F.col("score") > 0.5)
             .drop("features", "rawPrediction", "probability", "prediction"))

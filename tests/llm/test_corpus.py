@@ -218,3 +218,10 @@ def test_rare_languages_are_learned(spark):
     rows = [(i, f"common words {i}", "common") for i in range(3000)] + [(5000, "seldom read", "rare")]
     sample = language.draw(spark.createDataFrame(rows, "doc_id long, text string, lang string"), 200).collect()
     assert collections.Counter(r["lang"] for r in sample) == {"common": 100, "rare": 1}
+
+
+def test_rare_secrets_are_in_the_training_sample(spark):
+    rows = [(float(i == 7), *[float(max(i - 900, 0))] * len(secret_scan.FEATURES)) for i in range(1000)]
+    data = spark.createDataFrame(rows, ["label", *secret_scan.FEATURES])
+    sample = secret_scan.training_sample(data, 20).groupBy("label").agg({"*": "count", "weight": "sum"}).collect()
+    assert {r["label"]: (r["count(1)"], round(r["sum(weight)"])) for r in sample} == {0.0: (10, 999), 1.0: (1, 1)}
