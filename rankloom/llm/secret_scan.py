@@ -1,7 +1,7 @@
 """Secrets in texts: long credential-like strings, with false positives removed by a random forest.
 
 Everything runs on built-in expressions and Spark ML. A candidate is a run of 20 or more characters that keys
-are written in. The forest judges it by its length, its character transitions, how much of it is made of words
+are written in, or a shorter value assigned to a credential's name. The forest judges it by its length, its character transitions, how much of it is made of words
 that the corpus itself uses, the path it comes from and the words around it.
 """
 
@@ -18,27 +18,50 @@ from rankloom.session import cut_lineage
 RUN = "[A-Za-z0-9+/_=-]{20,}"
 SPACES = "[\\x20\\x09-\\x0D]+"
 CREDENTIAL = "(?i)(token|secret|passw|pwd|api.?key|private.?key|access.?key|auth|credential|bearer|signature)"
+#: Keys that show by their form what they are.
+KEY_FORMAT = ("(^|[^A-Za-z0-9])((AKIA|ASIA)[0-9A-Z]{16}|gh[opsur]_[A-Za-z0-9]{30}|github_pat_[A-Za-z0-9_]{20}|glpat-[\\w-]{20}|"
+              "xox[abeprs]-[\\w-]{10}|[rs]k_live_[A-Za-z0-9]{16}|AIza[\\w-]{35}|npm_[A-Za-z0-9]{36}|hf_[A-Za-z0-9]{30})")
+WEB_TOKEN = "eyJ[\\w-]+\\.eyJ[\\w-]+\\.[\\w-]+"
+#: A private key from its first line to its last, or to the end of a text that was cut off.
+PRIVATE_KEY = "(?s)-----BEGIN[A-Z0-9 ]* PRIVATE KEY(?: BLOCK)?-----.*?(?:-----|$)"
+ASSIGNED = ("(?i)(?:passw(?:or)?d|passphrase|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|credential|auth(?!or))"
+            "[\\w.\\])-]*[\"'`]?\\s*[=:]")
+#: The value at the end of a word and the two before it.
+SHORT_VALUE = ASSIGNED + "=?>? ?[\"'`]?([\\w+/=@!#$%^&*.~?-]{6,})[^ ]*$"
 FEATURES = ["length", "digits", "kinds", "letters_to_digits", "case_changes", "distinct", "known", "named", "assigned",
-            "quoted", "path_depth", "path_sample"]
+            "quoted", "path_depth", "path_sample", "key_format"]
 REPLACEMENT = "[SECRET]"
 
 
 def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
-    """Every candidate in every whole text: ``(doc_id, pos, nth, value, path, word, before, after)``.
+    """Every candidate in every whole text: ``(doc_id, path, pos, word, before, after, nth, value, key_format)``.
 
-    ``pos`` is the place of its word in the text, ``before`` the two words in front of it.
+    ``pos`` is the place of its word in the text, ``before`` the two words in front of it. ``key_format`` is 1 for
+    keys of a known form and for the lines of a private key.
     """
-    words = docs.where(F.col("text").rlike(RUN)).select(
-        "doc_id", F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"), F.split("text", SPACES).alias("words"))
+    words = docs.where(F.col("text").rlike(RUN) | F.col("text").rlike(ASSIGNED)).select(
+        "doc_id", F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"), F.split("text", SPACES).alias("words"),
+        F.col("text").rlike(ASSIGNED).alias("assigns"),
+        F.when(F.col("text").contains("PRIVATE KEY"), F.regexp_extract_all("text", F.lit(PRIVATE_KEY), 0)).alias("keys"))
 
     def around(word: Column, i: Column) -> Column:
         near = [F.coalesce(F.get("words", i + k), F.lit("")) for k in (-2, -1, 1)]
-        return F.struct(i.alias("pos"), word.alias("word"), F.concat_ws(" ", *near[:2]).alias("before"),
-                        near[2].alias("after"))
-
-    found = F.filter(F.transform("words", around), lambda x: x["word"].rlike(RUN))
-    return (words.select("doc_id", "path", F.explode(found).alias("x")).select("doc_id", "path", "x.*")
-            .select("*", F.posexplode(F.regexp_extract_all("word", F.lit(f"({RUN})"), 1)).alias("nth", "value")))
+        before = F.concat_ws(" ", *near[:2])
+        short = F.when(F.col("assigns") & (word.rlike("[=:]") | near[1].rlike("[=:]>?$")),
+                       F.regexp_extract(F.concat_ws(" ", before, word), SHORT_VALUE, 1)).otherwise("")
+        # the last line of a private key may have any length
+        last = F.col("keys").isNotNull() & near[2].startswith("-----END") & word.rlike("^[A-Za-z0-9+/=]+$")
+        values = (F.when(word.rlike(RUN), F.regexp_extract_all(word, F.lit(f"({RUN})"), 1))
+                  .when(last, F.array(word)).when(short != "", F.array(short)))
+        return F.struct(i.alias("pos"), word.alias("word"), before.alias("before"), near[2].alias("after"),
+                        values.alias("values"))
+
+    found = F.filter(F.transform("words", around), lambda x: x["values"].isNotNull())
+    in_key = F.coalesce(F.exists("keys", lambda k: k.contains(F.col("value"))), F.lit(False))
+    known = F.col("value").rlike(KEY_FORMAT) | (F.col("word").rlike(WEB_TOKEN) & F.col("value").contains("eyJ")) | in_key
+    return (words.select("doc_id", "path", "keys", F.explode(found).alias("x")).select("doc_id", "path", "keys", "x.*")
+            .select("*", F.posexplode("values").alias("nth", "value"))
+            .withColumn("key_format", known.cast("double")).drop("keys", "values"))
 
 
 def corpus_words(docs: DataFrame, min_docs: int = 3) -> DataFrame:
@@ -67,7 +90,8 @@ def describe(found: DataFrame, known_words: DataFrame) -> DataFrame:
         (F.size(F.array_distinct(F.split("value", ""))) / length).alias("distinct"),
         (F.coalesce("letters", F.lit(0)) / length).alias("known"),
         F.concat_ws(" ", "before", "word").rlike(CREDENTIAL).cast("double").alias("named"),
-        (F.col("before").rlike("[=:]$") | F.col("word").rlike("[\\w\"'][=:][\"']?" + RUN)).cast("double").alias("assigned"),
+        (F.col("before").rlike("[=:]$") | F.col("word").rlike("[\\w\"'][=:][\"']?" + RUN)
+         | ((length < 20) & (F.col("key_format") == 0))).cast("double").alias("assigned"),
         F.col("word").rlike("[\"'`]" + RUN + "[\"'`]").cast("double").alias("quoted"),
         F.regexp_count("path", F.lit("/")).cast("double").alias("path_depth"),
         F.col("path").rlike("(?i)(test|example|sample|fixture|mock|docs?/)").cast("double").alias("path_sample"),
@@ -75,8 +99,12 @@ def describe(found: DataFrame, known_words: DataFrame) -> DataFrame:
 
 
 def label_assignments(described: DataFrame) -> DataFrame:
-    """Label findings where no reviewed ones exist: 1 for a value with digits assigned to a credential's name."""
-    return described.withColumn("label", F.expr("named * assigned * cast(digits > 0 AS double)"))
+    """Label findings where no reviewed ones exist: 1 for a value with digits assigned to a credential's name.
+
+    Short values must have other characters too. Keys of a known form are secrets wherever they are.
+    """
+    return described.withColumn("label", F.expr(
+        "greatest(key_format, named * assigned * cast(digits > 0 AND (digits < 1 OR length >= 20) AS double))"))
 
 
 def training_sample(labelled: DataFrame, max_findings: int) -> DataFrame:
@@ -118,7 +146,11 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFram
     Without reviewed findings the forest learns from :func:`label_assignments`.
     """
     described = cut_lineage(describe(candidates(docs), corpus_words(docs)))
-    return judge(described, label_assignments(described) if labelled is None else labelled)
+    if labelled is not None:
+        return judge(described, labelled)
+    # Keys of a known form may be too few for most trees to learn them.
+    return judge(described, label_assignments(described)).withColumns({
+        "score": F.greatest("score", "key_format"), "is_secret": F.col("is_secret") | (F.col("key_format") == 1)})
 
 
 def redact(docs: DataFrame, findings: DataFrame) -> DataFrame:

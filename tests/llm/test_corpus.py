@@ -225,3 +225,16 @@ def test_rare_secrets_are_in_the_training_sample(spark):
     data = spark.createDataFrame(rows, ["label", *secret_scan.FEATURES])
     sample = secret_scan.training_sample(data, 20).groupBy("label").agg({"*": "count", "weight": "sum"}).collect()
     assert {r["label"]: (r["count(1)"], round(r["sum(weight)"])) for r in sample} == {0.0: (10, 999), 1.0: (1, 1)}
+
+
+def test_keys_in_prose_private_keys_and_short_passwords_are_secrets(spark):
+    # all keys and passwords here are made up
+    lines = [hashlib.sha512(str(i).encode()).hexdigest()[:64] for i in range(3)]
+    secrets = ["AKIA" + "Q7" * 8, "ghp_" + "a1B2c3" * 6, *lines, "x9Q=", "hunter2", "tr0ub4dor&3"]
+    texts = [f"Use {secrets[0]} for it", f"my token {secrets[1]} works",
+             "\n".join(["-----BEGIN RSA PRIVATE KEY-----", *lines, "x9Q=", "-----END RSA PRIVATE KEY-----"]),
+             "password = 'hunter2' and password: required", 'set {"db_password":"tr0ub4dor&3"} here',
+             *[f"see {'plainwordwithoutend' * 2} of author: smith99 {i}" for i in range(30)]]
+    data = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    found = secret_scan.find_secrets(data)
+    assert sorted(r["value"] for r in found.where("is_secret").collect()) == sorted(secrets)
