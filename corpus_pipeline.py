@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankloom.llm import host_quality, packing, secret_scan, shingle_join
@@ -18,34 +18,60 @@ from rankloom.llm.tables import documents, drop, new_name
 from rankloom.session import cut_lineage, scratch_path
 
 
-def only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Documents whose id is in ``ids``; null counts as an id."""
-    ids = ids.select(F.col("doc_id").alias("_kept"))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_kept"]), "left_semi")
+def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Store the documents with a number for each row, ``_row``, as ids may be null or repeat."""
+    path = scratch_path(spark, "rows")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
+    return spark.read.parquet(path)
+
+
+def by_row(rows: DataFrame) -> DataFrame:
+    """The documents with their row numbers as ids."""
+    return rows.withColumn("doc_id", F.col("_row")).drop("_row")
+
+
+def only(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """Documents whose row number is in ``kept``."""
+    return rows.join(kept, "_row", "left_semi").drop("_row")
+
+
+def first_of_each(rows: DataFrame, groups: DataFrame, *order: Column) -> DataFrame:
+    """The row of each group that is first by ``order``, then by id; ``groups`` has ``(_row, group)``."""
+    place = F.struct(*order, F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    return (rows.select("_row", place.alias("place")).join(groups, "_row")
+            .groupBy("group").agg(F.min("place").alias("place")).select("place._row"))
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    return only(docs, host_quality.judge(docs).where("kept"))
+    rows = numbered(spark, docs)
+    return only(rows, host_quality.judge(by_row(rows)).where("kept").select(F.col("doc_id").alias("_row")))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of those with equal texts, and one row for each id."""
-    table = new_name("digest_index")
-    verdicts = cut_lineage(DigestIndex(spark, table).add(docs).where("kept").select("doc_id"))
+    """Keep one document of those with equal texts: the longest, then the one with the smallest id."""
+    rows, table = numbered(spark, docs), new_name("digest_index")
+    groups = cut_lineage(DigestIndex(spark, table).add(by_row(rows))
+                         .select(F.col("doc_id").alias("_row"), F.col("keep_id").alias("group")))
     drop(spark, table)
-    return only(docs, verdicts).dropDuplicates(["doc_id"])
+    longest = (-F.char_length(F.coalesce("text", F.lit("")))).alias("shorter")
+    return only(rows, first_of_each(rows, groups, longest))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
-    return only(docs, shingle_join.near_duplicates(docs).where("doc_id <=> component_id"))
+    rows = numbered(spark, docs)
+    groups = shingle_join.near_duplicates(by_row(rows)).select(F.col("doc_id").alias("_row"),
+                                                               F.col("component_id").alias("group"))
+    return only(rows, first_of_each(rows, groups))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace secrets in the texts; every document stays."""
-    return (secret_scan.redact(docs, secret_scan.find_secrets(docs))
-            .withColumn("n_chars", F.char_length("text").cast("long")))
+    rows = numbered(spark, docs).withColumn("_id", F.col("doc_id"))
+    found = secret_scan.find_secrets(by_row(rows))
+    return (secret_scan.redact(by_row(rows), found).withColumn("doc_id", F.col("_id"))
+            .withColumn("n_chars", F.char_length("text").cast("long")).drop("_id"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from rankloom.llm import (bpe, digest_index, host_quality, language, line_runs, packing, secret_scan, shingle_join,
                           site_style, training_order)
 from rankloom.llm.components import connected_components
@@ -238,3 +239,16 @@ def test_keys_in_prose_private_keys_and_short_passwords_are_secrets(spark):
     data = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], "doc_id long, text string, source string")
     found = secret_scan.find_secrets(data)
     assert sorted(r["value"] for r in found.where("is_secret").collect()) == sorted(secrets)
+
+
+def test_pipeline_keeps_documents_without_ids_of_their_own(spark):
+    key = "ghp_" + "a1B2c3" * 6  # made up
+    texts = [" ".join(f"word{i * 100 + k}" for k in range(60)) + f" {key}" for i in range(4)]
+    rows = list(zip([None, None, 7, 7, 9, 8], [*texts, "copy " + texts[0][:-40], "copy " + texts[0][:-40]], ["a"] * 6))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for _, stage in corpus_pipeline.STAGES[:2] + corpus_pipeline.STAGES[3:4]:
+        docs = stage(spark, docs, "")
+    want = [(i, t.replace(key, "[SECRET]")) for i, t, _ in rows if i != 9]
+    assert sorted((str(r["doc_id"]), r["text"]) for r in docs.collect()) == sorted((str(i), t) for i, t in want)
+    near = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, docs.schema.names[:3]), "")
+    assert sorted(str(r["doc_id"]) for r in near.collect()) == ["7", "7", "8", "None"]
