@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankloom.llm import bpe, digest_index, host_quality, language, line_runs, packing, secret_scan, shingle_join, site_style, training_order
+from rankloom.llm import (bpe, centroids, digest_index, host_quality, language, line_runs, packing, secret_scan, shingle_join,
+                          site_style, toxicity, training_order, vector_codes)
 from rankloom.llm.tables import documents, drop, new_name
 from rankloom.session import cut_lineage, scratch_path
 
@@ -82,3 +83,23 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     return secret_scan.find_secrets(documents(spark, folder)).select(
         "doc_id", F.col("pos").cast("long").alias("word_pos"), F.col("nth").cast("long").alias("nth"),
         F.sha2("value", 256).alias("value_sha256"), F.col("length").cast("long").alias("length"), "score", "is_secret")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each document is toxic; the labels of a third of the documents are never learned from."""
+    docs = documents(spark, folder)
+    labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet").select("doc_id", "toxic")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = toxicity.train(docs.where(~held_out).select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.score(docs, model).select("doc_id", held_out.alias("held_out"), "score",
+                                              (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding, its distance to the centre and how tight the clusters are."""
+    return centroids.cluster(spark.read.parquet(f"{folder.rstrip('/')}/embeddings.parquet"))
+
+
+def vector_codes_of_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """A 16-byte code for every embedding, with what the code loses of it and of its label's embeddings."""
+    return vector_codes.compress(spark.read.parquet(f"{folder.rstrip('/')}/embeddings.parquet"))
