@@ -90,7 +90,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = documents(spark, folder)
     labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet").select("doc_id", "toxic")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    model = toxicity.train(docs.where(~held_out).select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.train(docs, labels.where(~held_out))
     return toxicity.score(docs, model).select("doc_id", held_out.alias("held_out"), "score",
                                               (F.col("score") >= 0.7).cast("int").alias("predicted"))
 

@@ -60,7 +60,7 @@ KINDS = ("insult", "aimed", "denied", "reported", "threat")
 PRIOR = np.array([1.0, 1.5, 0.3, 0.3, 1.0, 0.0])
 THREAT_WEIGHT = 3.0
 
-#: Labelled documents looked at for each label (about), half for the words and half for the kinds.
+#: Most labelled documents looked at for each label, about half for the words and half for the kinds.
 SAMPLE = 8000
 SHORTEST, LONGEST = 4, 12
 LEAST_SEEN, LEAST_FORMS = 6, 3
@@ -210,18 +210,20 @@ class Model:
     beta: np.ndarray
 
 
-def train(docs: DataFrame) -> Model:
-    """Learn from documents ``(text, toxic)``, about ``SAMPLE`` of each label drawn by a hash of the text.
+def train(docs: DataFrame, labels: DataFrame) -> Model:
+    """Learn from documents ``(doc_id, text)`` and their ``labels (doc_id, toxic)``.
 
-    Rows without text or label are ignored. Without documents of both labels the built-in insults and
-    their prior worth are all there is.
+    Of each label the ``SAMPLE`` rows whose hashed id is smallest are drawn before any text moves. Rows
+    without text, id or label are ignored. Without documents of both labels the built-in insults and their
+    prior worth are all there is.
     """
-    docs = docs.select("text", F.col("toxic").cast("int").alias("toxic")).where("text IS NOT NULL AND toxic IN (0, 1)")
-    sizes = {row["toxic"]: row["count"] for row in docs.groupBy("toxic").count().collect()}
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
-    share = F.when(F.col("toxic") == 1, min(1.0, SAMPLE / sizes.get(1, 1))).otherwise(min(1.0, SAMPLE / sizes.get(0, 1)))
-    half = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(2))
-    sample = cut_lineage(docs.where(draw < share).withColumn("half", half))
+    labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("doc_id IS NOT NULL AND toxic IN (0, 1)")
+    sizes = {row["toxic"]: row["count"] for row in labels.groupBy("toxic").count().collect()}
+    drawn = [labels.where(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE) for y in (0, 1)]
+    half = F.pmod(F.xxhash64("text"), F.lit(2))
+    sample = cut_lineage(docs.select("doc_id", "text").where("text IS NOT NULL")
+                         .join(F.broadcast(drawn[0].unionByName(drawn[1])), "doc_id")
+                         .select("text", "toxic", half.alias("half")))
     lexicon = learn_lexicon(sample.where("half = 0"))
     rows = measure(sample.where("half = 1"), lexicon, "toxic").collect()
     toxic = np.array([row["toxic"] for row in rows], float)

@@ -155,19 +155,20 @@ def test_learned_words_flag_unseen_documents(spark):
     new = [(i, text(i % 3 == 0, ["heit", "lich"]), i % 3 == 0) for i in range(100)]
     odd = [(100, None, False), (101, "", False), (102, "talena " * 50_000, False), (None, new[0][1], True)]
     schema = "doc_id long, text string, toxic boolean"
-    model = toxicity.train(spark.createDataFrame(known, schema))
+    known = spark.createDataFrame(known, schema)
+    model = toxicity.train(known.drop("toxic"), known.drop("text"))
     got = {r["doc_id"]: r["score"] for r in toxicity.score(spark.createDataFrame(new + odd, schema), model).collect()}
     assert len(got) == 104
     assert {i: s >= 0.7 for i, s in got.items()} == {i: toxic for i, _, toxic in new + odd}
     nothing = spark.createDataFrame([], schema)
-    assert toxicity.score(nothing, toxicity.train(nothing)).count() == 0
+    assert toxicity.score(nothing, toxicity.train(nothing, nothing)).count() == 0
 
 
 def test_held_out_labels(spark, data_root):
     folder = f"{data_root}/sf0.01"
     rows = spark.read.parquet(f"{folder}/documents.parquet").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    model = toxicity.train(rows.where(~held_out))
+    model = toxicity.train(rows.drop("toxic"), rows.where(~held_out).drop("text"))
     scored = toxicity.score(rows.where(held_out & (F.col("lang") == "en")), model).join(rows.select("doc_id", "toxic"), "doc_id")
     right = scored.groupBy("toxic").agg(F.avg(((F.col("score") >= 0.7) == (F.col("toxic") == 1)).cast("int")).alias("share"))
     assert min(r["share"] for r in right.collect()) > 0.8
