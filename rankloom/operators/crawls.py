@@ -86,6 +86,15 @@ def merge_page_crawls(crawls: DataFrame) -> DataFrame:
     return live_links(merge_state(None, crawls))
 
 
+def broken_links(state: DataFrame) -> DataFrame:
+    """One row per live page and gone page it links to: ``page_id, target_id, occurrences, status, gone_seen_at``."""
+    entries = (live_links(state).select("page_id", F.explode("outlinks").alias("target_id"))
+               .groupBy("page_id", "target_id").agg(F.count(F.lit(1)).alias("occurrences")))
+    gone = state.where(F.col("status").isin(*GONE)).select(F.col("page_id").alias("target_id"), "status",
+                                                          F.col("crawled_at").alias("gone_seen_at"))
+    return entries.join(gone, "target_id").select("page_id", "target_id", "occurrences", "status", "gone_seen_at")
+
+
 def graph_as_of(crawls: DataFrame, instant) -> DataFrame:
     """The live link lists using only fetches made at or before ``instant``, whenever received."""
     return merge_page_crawls(crawls.where(F.col("crawled_at") <= F.lit(instant).cast("timestamp")))

@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 from rankloom.session import cut_lineage
 
+#: Offsets of this many runs (file splits or partitions, about 20 MB) are broadcast; more are joined by a shuffle.
+BROADCAST_RUNS = 100_000
+
 
 def with_positions(df: DataFrame, order: Sequence[Column | str], name: str = "position") -> DataFrame:
     """``df`` plus a BIGINT column ``name``: 1, 2, 3, ... in ``order``, rows in that order."""
@@ -33,8 +36,28 @@ def _number(marked: DataFrame, cols: list[str], group: list[str], name: str) ->
     """Number rows of ``marked`` whose ``group`` runs hold consecutive ``_seq`` values."""
     runs = marked.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"))
     before = Window.orderBy(*group).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = runs.select(*group, "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    return marked.join(F.broadcast(offsets), group, "inner").select(
+    offsets = cut_lineage(runs.select(*group, "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")))
+    if offsets.count() <= BROADCAST_RUNS:
+        offsets = F.broadcast(offsets)
+    return marked.join(offsets, group, "inner").select(
+        *cols, (F.col("_before") + F.col("_seq") - F.col("_first") + 1).cast("bigint").alias(name))
+
+
+def with_positions_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
+                          name: str = "position") -> DataFrame:
+    """``df`` plus a BIGINT column ``name`` that counts 1, 2, 3, ... in ``order`` for each value of ``keys``.
+
+    The rows of a frequent key spread over several range partitions; each of these is numbered by itself
+    and continues where the ones before it end.
+    """
+    cols = df.columns
+    # Equal as structs, null keys meet too.
+    ordered = cut_lineage(df.orderBy(*keys, *order).withColumn("_key", F.struct(*keys))
+                          .withColumn("_part", F.spark_partition_id()).withColumn("_seq", F.monotonically_increasing_id()))
+    runs = ordered.groupBy("_part", "_key").agg(F.count("*").alias("_n"), F.min("_seq").alias("_first"))
+    before = Window.partitionBy("_key").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = runs.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    return ordered.join(starts, ["_part", "_key"]).select(
         *cols, (F.col("_before") + F.col("_seq") - F.col("_first") + 1).cast("bigint").alias(name))
 
 

@@ -7,6 +7,8 @@ Round rule, with N declared pages, ``deg(u)`` the length of u's list and
     D     = sum of r(u)                     over declared dead ends
     ideal: r'(v) = s(v)                     a row only if some ranked u lists v
     taxed: r'(v) = b*s(v) + (1-b)/N + b*D/N for every declared id and every target
+    topic: r'(v) = b*s(v) + (1-b + b*D)*t(v), with t(v) = 1/|S| on a topic's pages S and 0 elsewhere;
+           ranks start at t(v)
 
 Several modes (ideal, and taxed with any damping) run in one loop: the rank vector
 carries one column per mode, so every round costs one join and one aggregation
@@ -53,10 +55,14 @@ EDGES_PER_BUCKET = 2_000_000
 
 @dataclass(frozen=True)
 class Mode:
-    """One rank column: ideal when ``damping`` is None, otherwise taxed with that damping."""
+    """One rank column: ideal when ``damping`` is None, otherwise taxed with that damping.
+
+    ``restart`` names the column of the page table with the weights t(v) that readers restart with.
+    """
 
     name: str
     damping: float | None = None
+    restart: str | None = None
 
     @property
     def taxed(self) -> bool:
@@ -92,9 +98,11 @@ class RoundStats:
     max_rank: dict[str, float | None]
 
 
-def prepare_graph(links: DataFrame, hub_degree: int = DEFAULT_HUB_DEGREE, n: int | None = None) -> PreparedGraph:
+def prepare_graph(links: DataFrame, hub_degree: int = DEFAULT_HUB_DEGREE, n: int | None = None,
+                  restarts: DataFrame | None = None) -> PreparedGraph:
     """Store the per-entry edge table and the page table that every round reuses.
 
+    ``restarts (id, ...)`` has a column of restart weights for each topic; pages without a row have none.
     ``n`` overrides N (start rank 1/N, teleport and dead-end share); by default it is the
     number of declared pages, counted here.
     """
@@ -119,6 +127,8 @@ def prepare_graph(links: DataFrame, hub_degree: int = DEFAULT_HUB_DEGREE, n: int
                      ((F.col("_n_decl") > 0) & (F.col("_deg") == 0)).alias("dead"),
                      F.greatest(F.lit(1), F.ceil(F.coalesce(F.col("_deg"), F.lit(0)) / F.lit(hub_degree)).cast("int")).alias("fan")))
 
+    if restarts is not None:
+        pages = pages.join(restarts, "id", "left").fillna(0.0, [c for c in restarts.columns if c != "id"])
     pages = pages.persist(StorageLevel.MEMORY_AND_DISK)
     counts = pages.agg(F.count_if("declared").alias("n"), F.sum("_deg").alias("entries")).first()
     if n is None:
@@ -130,14 +140,14 @@ def prepare_graph(links: DataFrame, hub_degree: int = DEFAULT_HUB_DEGREE, n: int
     most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
     buckets = min(most, max(parts, -(-int(counts["entries"] or 0) // EDGES_PER_BUCKET)))
     # Sums per target arrive in as many partitions as any shuffle, so pages are stored in as many buckets.
-    tables = [_store(edges, f"rankloom_edges_{tag}", buckets, "src", "salt"),
-              _store(pages.drop("_deg"), f"rankloom_pages_{tag}", min(most, parts), "id")]
+    tables = [store_bucketed(edges, f"rankloom_edges_{tag}", buckets, "src", "salt"),
+              store_bucketed(pages.drop("_deg"), f"rankloom_pages_{tag}", min(most, parts), "id")]
     pages.unpersist()
     links.unpersist()
     return PreparedGraph(spark.table(tables[0]), spark.table(tables[1]), n, tables)
 
 
-def _store(df: DataFrame, table: str, buckets: int, *keys: str) -> str:
+def store_bucketed(df: DataFrame, table: str, buckets: int, *keys: str) -> str:
     df.repartition(buckets, *keys).write.format("parquet").bucketBy(buckets, *keys).saveAsTable(table)
     return table
 
@@ -146,7 +156,7 @@ def start_vector(graph: PreparedGraph, modes: Sequence[Mode]) -> DataFrame:
     """Round 0: rank 1/N for every declared page, in every mode."""
     start = 1.0 / graph.n if graph.n else 0.0
     return graph.pages.where("declared").select(
-        "id", "dead", "fan", *[F.lit(start).alias(m.name) for m in modes])
+        "id", "dead", "fan", *[(F.col(m.restart) if m.restart else F.lit(start)).alias(m.name) for m in modes])
 
 
 def _stat_columns(modes: Sequence[Mode]) -> list:
@@ -195,8 +205,11 @@ def rank_round(graph: PreparedGraph, ranks: DataFrame, modes: Sequence[Mode], st
     for m in modes:
         if m.taxed:
             b = m.damping
-            base = (1.0 - b) / graph.n + b * (stats.dead_end_mass[m.name] / graph.n)
-            cols.append((F.lit(b) * F.coalesce(F.col(m.name), F.lit(0.0)) + F.lit(base)).alias(m.name))
+            if m.restart:
+                base = F.lit(1.0 - b + b * stats.dead_end_mass[m.name]) * F.col(m.restart)
+            else:
+                base = F.lit((1.0 - b) / graph.n + b * (stats.dead_end_mass[m.name] / graph.n))
+            cols.append((F.lit(b) * F.coalesce(F.col(m.name), F.lit(0.0)) + base).alias(m.name))
         else:
             cols.append(F.col(m.name))
     out = summed.select("id", "dead", "fan", *cols)
@@ -241,9 +254,10 @@ def iterate(graph: PreparedGraph, modes: Sequence[Mode], iterations: int = DEFAU
 
 def run_modes(links: DataFrame, modes: Sequence[Mode], iterations: int = DEFAULT_ITERATIONS,
               hub_degree: int = DEFAULT_HUB_DEGREE,
-              on_round: Callable[[RoundStats], None] | None = None, n: int | None = None) -> DataFrame:
+              on_round: Callable[[RoundStats], None] | None = None, n: int | None = None,
+              restarts: DataFrame | None = None) -> DataFrame:
     """Final vector ``(id, dead, <mode columns>)`` of several modes computed together."""
-    graph = prepare_graph(links, hub_degree, n)
+    graph = prepare_graph(links, hub_degree, n, restarts)
     try:
         ranks = iterate(graph, modes, iterations, on_round=on_round)
     finally:
@@ -270,6 +284,26 @@ def pagerank_taxed(links: DataFrame, iterations: int = DEFAULT_ITERATIONS, dampi
     return mode_ranks(run_modes(links, [mode], iterations, **kw), mode)
 
 
+def topic_ranks(links: DataFrame, members: DataFrame, iterations: int = DEFAULT_ITERATIONS,
+                damping: float = DEFAULT_DAMPING, **kw) -> DataFrame:
+    """Ranks above 0 for readers who restart on a topic's pages only: rows ``(topic, id, rank)``.
+
+    ``members (topic, id)`` names the pages of each topic; only declared ones count, and a topic without
+    any gives no rows. All topics are ranked in one loop, so there should be few.
+    """
+    pages = members.select("topic", "id").distinct().join(links.select("id"), "id", "left_semi")
+    sizes = {row["topic"]: row["count"] for row in pages.groupBy("topic").count().collect()}
+    topics = sorted(sizes)
+    modes = [Mode(f"topic_{i}", damping, f"restart_{i}") for i in range(len(topics))]
+    if not topics:
+        return links.sparkSession.createDataFrame([], "topic string, id long, rank double")
+    restarts = pages.groupBy("id").agg(*[F.max(F.when(F.col("topic") == t, 1.0 / sizes[t]).otherwise(0.0)).alias(m.restart)
+                                         for t, m in zip(topics, modes)])
+    vector = run_modes(links, modes, iterations, restarts=restarts, **kw)
+    each = F.explode(F.array(*[F.struct(F.lit(t).alias("topic"), F.col(m.name).alias("rank")) for t, m in zip(topics, modes)]))
+    return vector.select("id", each.alias("r")).where("r.rank > 0").select("r.topic", "id", "r.rank")
+
+
 def damping_sweep(links: DataFrame, dampings: Sequence[float], iterations: int = DEFAULT_ITERATIONS,
                   **kw) -> DataFrame:
     """Taxed ranks for several dampings in one loop: rows ``(damping, id, rank)``."""

@@ -11,9 +11,10 @@ from rankloom.functions.links import plain_link_line
 from rankloom.operators import crawls as C
 from rankloom.operators import pagerank as P
 from rankloom.operators.crawl_store import CrawlStore
+from rankloom.operators.link_history import link_history
 from rankloom.operators.ordering import with_positions
-from rankloom.operators.ranking import attach_titles, order_by_rank
-from rankloom.session import scratch_path
+from rankloom.operators.ranking import attach_titles, order_by_rank, rank_order
+from rankloom.session import cut_lineage, scratch_path
 from rankloom.sources import tables as T
 
 AS_OF = "2026-06-15 00:00:00+00:00"
@@ -107,3 +108,26 @@ def crawl_rank_drift(spark: SparkSession, folder: str) -> DataFrame:
 def crawl_fetch_latency(spark: SparkSession, folder: str) -> DataFrame:
     """Per fetcher and hour, the delay between fetch and arrival, to size the stream's lateness bound."""
     return C.fetch_latency(T.page_crawls(spark, folder))
+
+
+def page_link_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's link lists with their periods of validity, to read the graph at any instant."""
+    return link_history(T.page_crawls(spark, folder))
+
+
+def broken_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Links of live pages to pages that the crawl found gone."""
+    return C.broken_links(C.merge_state(None, T.page_crawls(spark, folder)))
+
+
+def crawl_frontier(spark: SparkSession, folder: str) -> DataFrame:
+    """Linked pages of unknown state, most important first, with the fetches tried so far."""
+    crawls = T.page_crawls(spark, folder)
+    state = cut_lineage(C.merge_state(None, crawls))
+    links = C.live_links(state).select(F.col("page_id").alias("id"), "outlinks")
+    unknown = P.pagerank_taxed(links).join(state.select(F.col("page_id").alias("id")), "id", "left_anti")
+    in_links = links.select(F.explode("outlinks").alias("id")).groupBy("id").agg(F.count("*").alias("in_links"))
+    attempts = (C.distinct_fetches(crawls.select("crawl_id", F.col("page_id").alias("id")))
+                .groupBy("id").agg(F.count("*").alias("attempts")))
+    found = unknown.join(in_links, "id").join(attempts, "id", "left").fillna(0, ["attempts"])
+    return with_positions(found, rank_order()).select("position", "id", "rank", "in_links", "attempts")

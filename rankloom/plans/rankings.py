@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rankloom.operators import pagerank as P
 from rankloom.operators.ranking import attach_titles, order_by_rank, top_by_rank
 from rankloom.operators.resumable import RoundStore, Stopped, resume_iterate
+from rankloom.operators.words import title_search_index as index_titles
 from rankloom.session import scratch_path
 from rankloom.sources import tables as T
 from rankloom.sources import text as X
@@ -144,3 +145,8 @@ def ordered_ideal_ranks(spark: SparkSession, folder: str) -> DataFrame:
 def rank_convergence(spark: SparkSession, folder: str) -> DataFrame:
     """Per mode and round, the L1 and largest change from the previous round's vector."""
     return P.convergence(T.links(spark, folder))
+
+
+def title_search_index(spark: SparkSession, folder: str) -> DataFrame:
+    """For every word of the titles, the pages holding it, best taxed rank first."""
+    return index_titles(taxed_ranking(spark, folder))

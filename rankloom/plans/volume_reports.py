@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rankloom.operators import volumes as V
+from rankloom.operators.words import volume_keywords as keywords
 from rankloom.session import cut_lineage, scratch_path
 from rankloom.sources import tables as T
 from rankloom.sources.versioned import VersionedTable
@@ -86,3 +87,8 @@ def upserted_volume_counts(spark: SparkSession, folder: str) -> DataFrame:
 def volume_term_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Per term and day of file modification, the occurrences added by the volumes of that day."""
     return V.term_growth_by_day(T.volume_files(spark, folder))
+
+
+def volume_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten words that characterise each volume best: frequent in it, rare in others."""
+    return keywords(T.volume_files(spark, folder))

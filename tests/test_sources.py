@@ -108,14 +108,14 @@ def test_whole_files_skip_empty_and_hidden(spark, tmp_dir):
     with open(os.path.join(tmp_dir, "b.bin"), "wb") as fh:
         fh.write(b"\x00\xff")
     with open(os.path.join(tmp_dir, "c.gz"), "wb") as fh:
-        fh.write(gzip.compress(b"hello"))
+        fh.write(gzip.compress(b"hello", mtime=0))
     for name in ("empty.txt", "_h", ".h"):
         with open(os.path.join(tmp_dir, name), "wb") as fh:
             fh.write(b"" if name == "empty.txt" else b"z")
     rows = {os.path.basename(r["path"]): (r["length"], bytes(r["content"]))
             for r in X.read_whole_files(spark, tmp_dir).collect()}
     assert set(rows) == {"a.txt", "b.bin", "c.gz"}
-    assert rows["c.gz"][1] == gzip.compress(b"hello")
+    assert rows["c.gz"][1] == gzip.compress(b"hello", mtime=0)
     assert rows["b.bin"] == (2, b"\x00\xff")
 
 
