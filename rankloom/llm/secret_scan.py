@@ -22,14 +22,16 @@ CREDENTIAL = "(?i)(token|secret|passw|pwd|api.?key|private.?key|access.?key|auth
 KEY_FORMAT = ("(^|[^A-Za-z0-9])((AKIA|ASIA)[0-9A-Z]{16}|gh[opsur]_[A-Za-z0-9]{30}|github_pat_[A-Za-z0-9_]{20}|glpat-[\\w-]{20}|"
               "xox[abeprs]-[\\w-]{10}|[rs]k_live_[A-Za-z0-9]{16}|AIza[\\w-]{35}|npm_[A-Za-z0-9]{36}|hf_[A-Za-z0-9]{30})")
 WEB_TOKEN = "eyJ[\\w-]+\\.eyJ[\\w-]+\\.[\\w-]+"
-#: A private key from its first line to its last, or to the end of a text that was cut off.
-PRIVATE_KEY = "(?s)-----BEGIN[A-Z0-9 ]* PRIVATE KEY(?: BLOCK)?-----.*?(?:-----|$)"
+#: A private key: its first line, headers, long lines of base64 and the last line before its end, which may be short.
+PRIVATE_KEY = ("-----BEGIN[A-Z0-9 ]* PRIVATE KEY(?: BLOCK)?-----(?:\\s+[A-Za-z-]+: [^\\n]*){0,9}"
+               "(?:\\s+[A-Za-z0-9+/=]{20,}){1,400}(?:\\s+[A-Za-z0-9+/=]+(?=\\s*-----END))?")
 ASSIGNED = ("(?i)(?:passw(?:or)?d|passphrase|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|credential|auth(?!or))"
             "[\\w.\\])-]*[\"'`]?\\s*[=:]")
 #: The value at the end of a word and the two before it.
 SHORT_VALUE = ASSIGNED + "=?>? ?[\"'`]?([\\w+/=@!#$%^&*.~?-]{6,})[^ ]*$"
-FEATURES = ["length", "digits", "kinds", "letters_to_digits", "case_changes", "distinct", "known", "named", "assigned",
-            "quoted", "path_depth", "path_sample", "key_format"]
+#: The columns key_format and assigned are left out, as findings without a review are labelled by them.
+FEATURES = ["length", "digits", "kinds", "letters_to_digits", "case_changes", "distinct", "known", "named", "quoted",
+            "path_depth", "path_sample"]
 REPLACEMENT = "[SECRET]"
 
 
@@ -50,7 +52,7 @@ def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
         short = F.when(F.col("assigns") & (word.rlike("[=:]") | near[1].rlike("[=:]>?$")),
                        F.regexp_extract(F.concat_ws(" ", before, word), SHORT_VALUE, 1)).otherwise("")
         # the last line of a private key may have any length
-        last = F.col("keys").isNotNull() & near[2].startswith("-----END") & word.rlike("^[A-Za-z0-9+/=]+$")
+        last = near[2].startswith("-----END") & F.exists("keys", lambda k: k.endswith(word))
         values = (F.when(word.rlike(RUN), F.regexp_extract_all(word, F.lit(f"({RUN})"), 1))
                   .when(last, F.array(word)).when(short != "", F.array(short)))
         return F.struct(i.alias("pos"), word.alias("word"), before.alias("before"), near[2].alias("after"),
@@ -72,7 +74,7 @@ def corpus_words(docs: DataFrame, min_docs: int = 3) -> DataFrame:
 
 
 def describe(found: DataFrame, known_words: DataFrame) -> DataFrame:
-    """Add the columns FEATURES to candidates."""
+    """Add the columns FEATURES and ``assigned`` to candidates."""
     found = cut_lineage(found.withColumn("row", F.monotonically_increasing_id()))
     parts = found.select("row", F.explode(F.split(F.lower("value"), "[^a-z]+")).alias("part"))
     known = (parts.where(F.char_length("part") >= 4).join(known_words, "part", "left_semi")
@@ -154,11 +156,25 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFram
 
 
 def redact(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """Replace every secret by a mark, wherever its document has it. Other texts and columns stay as they are."""
-    secrets = (findings.where("is_secret").groupBy("doc_id").agg(F.collect_set("value").alias("_secrets"))
-               # longer values first, as one may contain another
-               .withColumn("_secrets", F.transform(F.reverse(F.array_sort(F.transform(
-                   "_secrets", lambda v: F.struct(F.char_length(v), v.alias("v"))))), lambda x: x["v"])))
-    clean = F.aggregate("_secrets", F.col("text"), lambda text, v: F.replace(text, v, F.lit(REPLACEMENT)))
+    """Replace every secret by a mark: long ones wherever their document has them, others only where they were found.
+
+    Other texts and columns stay as they are.
+    """
+    long = F.char_length("value") >= 20
+    # longer values first, as one may contain another
+    values = F.array_sort(F.collect_set(F.when(long, F.struct((-F.char_length("value")).alias("n"), F.col("value").alias("v")))))
+    places = F.collect_set(F.when(~long, F.struct("pos", F.col("value").alias("v"))))
+    secrets = findings.where("is_secret").groupBy("doc_id").agg(values.alias("_long"), places.alias("_short"))
+
+    def hide(text: Column, secret: Column) -> Column:
+        return F.replace(text, secret["v"], F.lit(REPLACEMENT))
+
+    def hide_here(piece: Column, i: Column) -> Column:
+        return F.aggregate(F.filter("_short", lambda s: s["pos"] == i), piece, hide)
+
+    # Each piece is a word with the space after it, numbered as in candidates().
+    pieces = F.split("text", "(?<=[\\x20\\x09-\\x0D])(?=[^\\x20\\x09-\\x0D])")
+    text = F.when(F.size("_short") > 0, F.array_join(F.transform(pieces, hide_here), "")).otherwise(F.col("text"))
+    clean = F.aggregate("_long", text, hide)
     return (docs.join(secrets, "doc_id", "left")
-            .withColumn("text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(clean)).select(docs.columns))
+            .withColumn("text", F.when(F.col("_long").isNull(), F.col("text")).otherwise(clean)).select(docs.columns))
