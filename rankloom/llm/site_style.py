@@ -29,6 +29,8 @@ ARRANGEMENT = 0.1
 BROADCAST_CUTS, BROADCAST_CUTS_OF_HOST = 200_000, 1_000
 
 HIDDEN = {"head", "title", "script", "style", "noscript", "template", "svg", "iframe", "object"}
+#: Tags that a page's head may hold. Any other one, or text, ends a head without an end tag.
+HEAD_TAGS = {"html", "head", "title", "script", "style", "noscript", "template", "base", "link", "meta"}
 FURNITURE = {"nav", "footer", "aside", "menu", "dialog"}
 #: Form controls. A form itself may hold the whole page.
 CONTROLS = {"button", "select", "textarea"}
@@ -39,6 +41,8 @@ WRAPPER_NAME = re.compile(r"(^|[_-])(has|with|without|no)[_-]|[_-](wrap|wrapper|
                           r"open|closed|enabled|disabled)$", re.I)
 #: Readers' words and links to other pages are articles of their own at times.
 OTHERS_NAME = re.compile(r"(^|[\s_-])(comments?|disqus|related)($|[\s_-])", re.I)
+#: Names of the main text itself, whatever else the element is called.
+MAIN_NAMES = {"article", "entry", "hentry", "post", "story", "entry-content", "post-content", "article-body"}
 #: How firmly an element's text is taken for something else than main text.
 SHOWN, LOOKS_LIKE_FURNITURE, IS_FURNITURE, NEVER_SHOWN = range(4)
 BLOCKS = {"address", "article", "aside", "blockquote", "body", "caption", "dd", "details", "div", "dl", "dt", "fieldset",
@@ -49,8 +53,8 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
              "th": {"td", "th"}}
 SPACE = re.compile(r"\s+")
-#: What a name has of its page alone, as in post-123; a slash would split the node's place.
-NUMBERS = re.compile(r"[\d/]+")
+#: What a name has of its page alone, as in post-1234, unlike col-3; a slash would split the node's place.
+NUMBERS = re.compile(r"\d{3,}|/")
 
 
 def mark_of(tag: str, names: str) -> int:
@@ -65,7 +69,16 @@ def mark_of(tag: str, names: str) -> int:
     names = " ".join(n for n in names.split() if not WRAPPER_NAME.search(n))
     if OTHERS_NAME.search(names):
         return IS_FURNITURE
-    return LOOKS_LIKE_FURNITURE if FURNITURE_NAME.search(names) else SHOWN
+    return LOOKS_LIKE_FURNITURE if FURNITURE_NAME.search(names) and not MAIN_NAMES & set(names.lower().split()) else SHOWN
+
+
+def name_of(attrs: list) -> str:
+    """The first of an element's names, which nodes at the same place share. Numbers in an id belong to the page."""
+    for kind, names in attrs:
+        if kind in ("class", "id", "role") and (names or "").split():
+            name = names.split()[0]
+            return "." + NUMBERS.sub("", re.sub(r"\d+", "", name) if kind == "id" else name)
+    return ""
 
 
 class Page(HTMLParser):
@@ -87,7 +100,13 @@ class Page(HTMLParser):
         if text:
             self.blocks.append((self.open[-1][1] if self.open else "", text))
 
+    def end_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self.open.pop()
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag not in HEAD_TAGS:
+            self.end_head()
         if tag in CONTROLS:
             # inside a line of text, which goes on after it
             self.open.append((tag, self.open[-1][1] if self.open else "", NEVER_SHOWN))
@@ -104,7 +123,7 @@ class Page(HTMLParser):
             self.open.pop()
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         _, above, mark = self.open[-1] if self.open else ("", "", SHOWN)
-        place = f"{above}/{tag}" + (f".{NUMBERS.sub('', names.split()[0])}" if names.split() else "")
+        place = f"{above}/{tag}{name_of(attrs)}"
         styles = self.children.setdefault(above, [])
         if not styles or styles[-1] != place:
             styles.append(place)
@@ -120,6 +139,8 @@ class Page(HTMLParser):
                 pass
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head()
         if not self.open or self.open[-1][2] == SHOWN:
             self.text.append(data)
 

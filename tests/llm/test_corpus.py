@@ -241,6 +241,38 @@ def test_keys_in_prose_private_keys_and_short_passwords_are_secrets(spark):
     assert sorted(r["value"] for r in found.where("is_secret").collect()) == sorted(secrets)
 
 
+def test_words_of_prose_about_keys_stay(spark):
+    # made-up text and password
+    about = ("A key file starts with -----BEGIN RSA PRIVATE KEY----- and ends with -----END RSA PRIVATE KEY-----, "
+             "without exception.")
+    texts = [about, "  password = 'summer1' \n is worse than summer1 in prose"]
+    data = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    clean = {r["doc_id"]: r["text"] for r in secret_scan.redact(data, secret_scan.find_secrets(data)).collect()}
+    assert clean == {0: about, 1: texts[1].replace("'summer1'", "'[SECRET]'")}
+
+
+def test_the_forest_judges_keys_that_labels_miss(spark):
+    keys = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(41)]  # made-up keys
+    texts = [f"token = {k if i % 2 else repr(k)} and {'plainwordwithoutend' * 2} {i}" for i, k in enumerate(keys[:40])] + [f"my token {keys[40]} is here"]
+    data = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    found = secret_scan.find_secrets(data)
+    labels = {r["value"]: r["label"] for r in secret_scan.label_assignments(found).collect()}
+    assert labels[keys[40]] == 0 and {r["value"] for r in found.where("is_secret").collect()} == set(keys)
+
+
+def test_pages_without_an_end_of_head_and_names_of_two_kinds(spark):
+    got = page_texts(spark, [f"<html><head><title>t</title><meta name=a><body><p>Text {i}</p></body>" for i in range(20)]
+                     + [f"<head><title>t</title>Text {i}" for i in range(20, 25)]
+                     + [f"<body><div class='post share'><p>Text {i}</p></div></body>" for i in range(25, 40)])
+    assert got == {i: f"Text {i}" for i in range(40)}
+
+
+def test_a_menu_beside_the_main_column_is_cut(spark):
+    got = page_texts(spark, [f"<body><div class='col-3'>Home News Shop</div><div class='col-9'>Text of {i}</div></body>"
+                             for i in range(40)])
+    assert got == {i: f"Text of {i}" for i in range(40)}
+
+
 def test_pipeline_keeps_documents_without_ids_of_their_own(spark):
     key = "ghp_" + "a1B2c3" * 6  # made up
     texts = [" ".join(f"word{i * 100 + k}" for k in range(60)) + f" {key}" for i in range(4)]
