@@ -9,50 +9,69 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankloom.llm import host_quality, packing, secret_scan, shingle_join
 from rankloom.llm.digest_index import DigestIndex
 from rankloom.llm.tables import documents, drop, new_name
+from rankloom.operators.ordering import with_positions
 from rankloom.session import cut_lineage, scratch_path
 
+#: Columns added on the way, with names of their own for each run, so that none of a document's columns is lost.
+ROW, FILE, FILE_NUMBER, GIVEN_ID = map(new_name, ("row", "file", "file_number", "given_id"))
+#: Numbers of so many files are broadcast; more are joined by a shuffle.
+BROADCAST_FILES = 100_000
+
 
 def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """Store the documents with a number for each row, ``_row``, as ids may be null or repeat."""
-    path = scratch_path(spark, "rows")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
-    return spark.read.parquet(path)
+    """The documents with a number for each row in the column ``ROW``, as ids may be null or repeat.
+
+    A row's number is that of its file and its place there, the same each time it is read, so no text is stored
+    again. Documents that don't come straight from files are stored first.
+    """
+    try:
+        place = docs.metadataColumn("_metadata")
+        rows = docs.select("*", place["file_path"].alias(FILE), place["row_index"].alias(ROW))
+    except AnalysisException:
+        path = scratch_path(spark, "rows")
+        docs.write.option("compression", "zstd").parquet(path)
+        return numbered(spark, spark.read.parquet(path))
+    files = cut_lineage(with_positions(rows.select(FILE).distinct(), [FILE], FILE_NUMBER))
+    if files.count() <= BROADCAST_FILES:
+        files = F.broadcast(files)
+    return rows.join(files, FILE).withColumn(ROW, F.col(FILE_NUMBER) * F.lit(1 << 36) + F.col(ROW)).drop(FILE, FILE_NUMBER)
 
 
 def by_row(rows: DataFrame) -> DataFrame:
     """The documents with their row numbers as ids."""
-    return rows.withColumn("doc_id", F.col("_row")).drop("_row")
+    return rows.withColumn("doc_id", F.col(ROW)).drop(ROW)
 
 
 def only(rows: DataFrame, kept: DataFrame) -> DataFrame:
     """Documents whose row number is in ``kept``."""
-    return rows.join(kept, "_row", "left_semi").drop("_row")
+    return rows.join(kept, ROW, "left_semi").drop(ROW)
 
 
 def first_of_each(rows: DataFrame, groups: DataFrame, *order: Column) -> DataFrame:
-    """The row of each group that is first by ``order``, then by id; ``groups`` has ``(_row, group)``."""
-    place = F.struct(*order, F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
-    return (rows.select("_row", place.alias("place")).join(groups, "_row")
-            .groupBy("group").agg(F.min("place").alias("place")).select("place._row"))
+    """The row of each group that is first by ``order``, then by id; ``groups`` has ``(ROW, group)``."""
+    place = F.struct(*order, F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW)
+    return (rows.select(ROW, place.alias("place")).join(groups, ROW)
+            .groupBy("group").agg(F.min("place").alias("place")).select(f"place.{ROW}"))
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
     rows = numbered(spark, docs)
-    return only(rows, host_quality.judge(by_row(rows)).where("kept").select(F.col("doc_id").alias("_row")))
+    return only(rows, host_quality.judge(by_row(rows)).where("kept").select(F.col("doc_id").alias(ROW)))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of those with equal texts: the longest, then the one with the smallest id."""
     rows, table = numbered(spark, docs), new_name("digest_index")
     groups = cut_lineage(DigestIndex(spark, table).add(by_row(rows))
-                         .select(F.col("doc_id").alias("_row"), F.col("keep_id").alias("group")))
+                         .select(F.col("doc_id").alias(ROW), F.col("keep_id").alias("group")))
     drop(spark, table)
     longest = (-F.char_length(F.coalesce("text", F.lit("")))).alias("shorter")
     return only(rows, first_of_each(rows, groups, longest))
@@ -61,17 +80,17 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
     rows = numbered(spark, docs)
-    groups = shingle_join.near_duplicates(by_row(rows)).select(F.col("doc_id").alias("_row"),
+    groups = shingle_join.near_duplicates(by_row(rows)).select(F.col("doc_id").alias(ROW),
                                                                F.col("component_id").alias("group"))
     return only(rows, first_of_each(rows, groups))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace secrets in the texts; every document stays."""
-    rows = numbered(spark, docs).withColumn("_id", F.col("doc_id"))
+    rows = numbered(spark, docs).withColumn(GIVEN_ID, F.col("doc_id"))
     found = secret_scan.find_secrets(by_row(rows))
-    return (secret_scan.redact(by_row(rows), found).withColumn("doc_id", F.col("_id"))
-            .withColumn("n_chars", F.char_length("text").cast("long")).drop("_id"))
+    return (secret_scan.redact(by_row(rows), found).withColumn("doc_id", F.col(GIVEN_ID))
+            .withColumn("n_chars", F.char_length("text").cast("long")).drop(GIVEN_ID))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

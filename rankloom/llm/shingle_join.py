@@ -13,6 +13,7 @@ only documents that are still in different components are then paired with each
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,8 @@ from rankloom.session import cut_lineage, scratch_path
 WORDS = 5
 PERCENT = 80
 LEVELS = 4
-BUCKET_BITS = 20
-CHUNKS = 64
+#: Most shingles whose frequency every task knows (18 MB). The order of the others is that of their hashes.
+FREQUENT = 1 << 21
 #: Largest partner of a set of n shingles that may share none of those before this place.
 REACH = f"(n + 1 - place) * {100 + PERCENT} DIV {PERCENT} - n"
 #: Cost of comparing two texts, in visited list entries.
@@ -48,69 +49,106 @@ def set_key(shingles: np.ndarray, salt: int) -> int:
 
 
 def describe(docs: DataFrame) -> DataFrame:
-    """One pass over all texts, stored: a row per document and the shingle counts of every task.
-
-    Document rows hold ``doc_id``, ``n_shingles`` and two names of the set. Count rows hold a ``chunk`` of
-    a table that counts, for each of 2^20 hash ranges, the documents' shingles in that range.
-    """
+    """A row for each document, stored: ``doc_id, n_shingles`` and two names of its set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "n_shingles", "set_id", "set_check", "chunk", "counts"]
-        counts = np.zeros(1 << BUCKET_BITS, np.int64)
         for batch in batches:
             for rows in slices(batch, "text"):
                 sets = list(sets_of(rows["text"]))
-                counts += np.bincount((np.concatenate(sets) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64),
-                                      minlength=len(counts))
                 yield pa.RecordBatch.from_arrays(
                     [rows["doc_id"].cast(pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array([set_key(s, 1) for s in sets], pa.int64()),
-                     pa.array([set_key(s, 2) for s in sets], pa.int64()),
-                     pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary())], names)
-        if counts.any():
-            parts = [c.astype("<u4").tobytes() for c in np.split(counts, CHUNKS)]
-            none = pa.nulls(CHUNKS, pa.int64())
-            yield pa.RecordBatch.from_arrays([none] * 4 + [pa.array(range(CHUNKS), pa.int32()),
-                                                           pa.array(parts, pa.binary())], names)
+                     pa.array([set_key(s, 1) for s in sets], pa.int64()), pa.array([set_key(s, 2) for s in sets], pa.int64())],
+                    ["doc_id", "n_shingles", "set_id", "set_check"])
 
     path = scratch_path(docs.sparkSession, "shingles")
-    docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_shingles long, set_id long, set_check long, chunk int, counts binary"
-    ).write.option("compression", "zstd").parquet(path)
+    (docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_id long, set_check long")
+     .write.option("compression", "zstd").parquet(path))
     return docs.sparkSession.read.parquet(path)
 
 
-def frequency_ranks(counts: DataFrame) -> np.ndarray:
-    """Sum the tasks' count tables; a rank from 0 to 255 per hash range, 0 for ranges like most others.
+@dataclass
+class Frequencies:
+    """The most frequent shingles: the sorted first bits of their hashes and 8 * log2 of their numbers of documents."""
+
+    keys: np.ndarray
+    ranks: np.ndarray
+    shift: np.uint64
+
+    def of(self, shingles: np.ndarray) -> np.ndarray:
+        """A rank for each shingle, 0 for all that are not in the table."""
+        if not len(self.keys):
+            return np.zeros(len(shingles), np.uint8)
+        keys = shingles >> self.shift
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.ranks[at], 0).astype(np.uint8)
+
 
-    The table has a fixed size, whatever the corpus.
+def count_frequent(docs: DataFrame) -> Frequencies:
+    """Count every shingle's documents and keep the ``FREQUENT`` most frequent shingles, fewer if ranks are equal.
+
+    Shingles travel packed, four bytes each, to the task that counts their part of the hash range. Parts get smaller
+    with more shuffle partitions. Two shingles whose first bits are equal count as one, which only changes the order.
     """
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bits = (8 * parts - 1).bit_length()
+    low = np.uint64(32 - bits)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch, "text"):
+                keys = np.sort(np.concatenate(list(sets_of(rows["text"])))) >> low
+                part = (keys >> np.uint64(32)).astype(np.int32)
+                starts = np.flatnonzero(np.diff(part, prepend=-1))
+                cut = np.append(starts, len(keys)) * 4
+                data = keys.astype("<u4").tobytes()
+                yield pa.RecordBatch.from_arrays([pa.array(part[starts]), pa.array(
+                    [data[a:b] for a, b in zip(cut[:-1], cut[1:])], pa.binary())], ["part", "keys"])
+
+    def ranked(part: int, found: list[bytes]) -> pa.RecordBatch:
+        keys, counts = np.unique(np.frombuffer(b"".join(found), "<u4"), return_counts=True)
+        ranks = np.minimum(np.floor(8 * np.log2(counts)), 255).astype(int)
+        levels = np.unique(ranks[ranks > 0])
+        of_level = [keys[ranks == level] for level in levels]
+        return pa.RecordBatch.from_arrays(
+            [pa.array([part] * len(levels), pa.int32()), pa.array(levels, pa.int32()),
+             pa.array([len(k) for k in of_level], pa.int64()), pa.array([k.tobytes() for k in of_level], pa.binary())],
+            ["part", "level", "n", "keys"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, found = None, []
         for batch in batches:
-            for chunk, part in zip(batch["chunk"].to_pylist(), batch["counts"].to_pylist()):
-                sums[chunk] = sums.get(chunk, 0) + np.frombuffer(part, "<u4").astype(np.int64)
-        if sums:
-            yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()),
-                                              pa.array([s.tobytes() for s in sums.values()], pa.binary())],
-                                             ["chunk", "counts"])
-
-    rows = counts.repartition(CHUNKS, "chunk").mapInArrow(add, "chunk int, counts binary").collect()
-    total = np.zeros((CHUNKS, (1 << BUCKET_BITS) // CHUNKS), np.int64)
-    for row in rows:
-        total[row["chunk"]] += np.frombuffer(row["counts"], np.int64)
-    usual = np.median(total)
-    excess = np.maximum(total.ravel() - usual - 3 * np.sqrt(usual), 0)
-    return np.minimum(np.ceil(8 * np.log2(1 + excess)), 255).astype(np.uint8)
-
-
-def prefix(shingles: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+            for part, keys in zip(batch["part"].to_pylist(), batch["keys"].to_pylist()):
+                if part != last and found:
+                    yield ranked(last, found)
+                    found = []
+                last = part
+                found.append(keys)
+        if found:
+            yield ranked(last, found)
+
+    counted = cut_lineage(docs.select("text").mapInArrow(pack, "part int, keys binary").repartition(parts, "part")
+                          .sortWithinPartitions("part").mapInArrow(count, "part int, level int, n long, keys binary"))
+    least, total = 256, 0
+    for row in sorted(counted.groupBy("level").agg(F.sum("n").alias("n")).collect(), reverse=True):
+        total += row["n"]
+        if total > FREQUENT:
+            break
+        least = row["level"]
+    rows = counted.where(F.col("level") >= least).collect()
+    keys = [np.frombuffer(r["keys"], "<u4").astype(np.uint64) | np.uint64(r["part"] << 32) for r in rows]
+    keys = np.concatenate([np.zeros(0, np.uint64), *keys])
+    order = np.argsort(keys)
+    ranks = np.repeat(np.array([r["level"] for r in rows], np.uint8), [r["n"] for r in rows])
+    return Frequencies(keys[order], ranks[order], low)
+
+
+def prefix(shingles: np.ndarray, frequencies: Frequencies) -> np.ndarray:
     """The shingles under which a set is listed, in the global order.
 
     With n shingles, of which a partner shares at least m, the first n - m + k of both sets have k in common.
     A larger k, chosen where listing would bring many candidates, makes the list longer and asks more of them.
     """
     n = len(shingles)
-    rank = ranks[shingles >> np.uint64(64 - BUCKET_BITS)]
+    rank = frequencies.of(shingles)
     order = np.argsort((rank.astype(np.uint64) << np.uint64(56)) | (shingles >> np.uint64(8)), kind="stable")
     shortest = n - -(-n * PERCENT // 100)
     levels = np.arange(1, min(LEVELS, n - shortest) + 1)
@@ -119,7 +157,7 @@ def prefix(shingles: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     return shingles[order[:shortest + level]]
 
 
-def shared_lists(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
+def shared_lists(docs: DataFrame, frequencies: Frequencies) -> DataFrame:
     """Prefix lists with two or more different sets: ``(token, set_id, n, listed, place, leader)``.
 
     ``listed`` is the length of the set's prefix and ``place`` the token's place in it, from 1. The
@@ -127,7 +165,7 @@ def shared_lists(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
     of near copies, the one with the fewest shingles of its own. Equal sets count as one. Lists are
     sorted and read as a stream, so a task holds no list in memory.
     """
-    table = docs.sparkSession.sparkContext.broadcast(ranks)
+    table = docs.sparkSession.sparkContext.broadcast(frequencies)
     names = ["token", "n", "set_id", "listed", "place"]
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,9 +258,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     ``doc_id`` of the group. A-Z counts as a-z. A text with one to four words is one shingle; a
     null text or one without words is linked with nothing. ``doc_id`` must not be null or repeat.
     """
-    stored = describe(docs)
-    rows = stored.where("chunk IS NULL").select("doc_id", "n_shingles", "set_id", "set_check")
-    lists = shared_lists(docs, frequency_ranks(stored.where("chunk IS NOT NULL").select("chunk", "counts")))
+    rows, lists = describe(docs), shared_lists(docs, count_frequent(docs))
     classes = cut_lineage(rows.where("n_shingles > 0").groupBy("set_id", "set_check")
                           .agg(F.min("doc_id").alias("id")))
     path = scratch_path(docs.sparkSession, "listed")

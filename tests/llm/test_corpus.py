@@ -241,6 +241,17 @@ def test_keys_in_prose_private_keys_and_short_passwords_are_secrets(spark):
     assert sorted(r["value"] for r in found.where("is_secret").collect()) == sorted(secrets)
 
 
+def test_row_numbers_of_stored_documents(spark, tmp_dir):
+    path = f"{tmp_dir}/docs"
+    spark.range(0, 1000, 1, 7).selectExpr("CAST(null AS long) AS doc_id", "cast(id AS string) AS text", "id AS _row").write.parquet(path)
+    rows = corpus_pipeline.numbered(spark, spark.read.parquet(path))
+    first = {r["text"]: r[corpus_pipeline.ROW] for r in rows.collect()}
+    again = {r["text"]: r[corpus_pipeline.ROW] for r in rows.repartition(3).collect()}
+    assert first == again and len(set(first.values())) == 1000
+    kept = corpus_pipeline.only(rows, rows.where("text < 5").select(corpus_pipeline.ROW))
+    assert kept.columns == ["doc_id", "text", "_row"] and kept.count() == 5
+
+
 def test_words_of_prose_about_keys_stay(spark):
     # made-up text and password
     about = ("A key file starts with -----BEGIN RSA PRIVATE KEY----- and ends with -----END RSA PRIVATE KEY-----, "
