@@ -9,7 +9,7 @@ order. Spark splits the documents over tasks; a task keeps results for a bounded
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import duckdb
@@ -100,10 +100,8 @@ class Codec:
         self.fill("vocabulary", {"token": pa.array(ranks.values(), pa.int32()), "bytes": [t.hex() for t in ranks]})
         self.ranks = ranks
         self.of_byte = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
-        self.opens_word = np.zeros(max(ranks.values()) + 1, bool)
-        self.opens_word[[i for t, i in ranks.items() if t[:1] == b" "]] = True
         self.reach = 2 * max(map(len, ranks))
-        self.piece_ids, self.part_ids, self.run_bytes = (Cache(f) for f in (self.contract, self.encode, self.decode))
+        self.pieces, self.parts = Cache(self.contract_and_decode), Cache(self.split_and_encode)
 
     def fill(self, table: str, columns: dict) -> None:
         self.db.register("rows", pa.table(columns))
@@ -134,11 +132,6 @@ class Codec:
                 out[i] = ids
         return out
 
-    def encode(self, parts: list[str]) -> list[bytes]:
-        """Packed ids of text parts, each split by the vocabulary's pattern."""
-        pieces = [_PIECES.findall(p) for p in parts]
-        return self.piece_ids.apply(pieces)
-
     def decode(self, runs: list[bytes]) -> list[bytes]:
         """Bytes of runs of packed ids."""
         ids, sizes = np.frombuffer(b"".join(runs), "<u4"), np.array([len(r) // 4 for r in runs])
@@ -146,38 +139,48 @@ class Codec:
                   "token": ids.astype(np.int32)}
         return self.query(DECODE_SQL, "tokens", tokens, "bytes").to_pylist()
 
-    def encode_texts(self, texts: list[str]) -> list[bytes]:
-        return self.part_ids.apply([word_parts(t) for t in texts])
+    def contract_and_decode(self, pieces: list[str]) -> tuple[list[bytes], list[bytes]]:
+        """Ids of each piece, and the bytes that these ids stand for."""
+        ids = self.contract(pieces)
+        return ids, self.decode(ids)
+
+    def split_and_encode(self, parts: list[str]) -> tuple[list[bytes], list[bytes]]:
+        """The same for text parts, each split by the vocabulary's pattern."""
+        return self.pieces.apply([_PIECES.findall(p) for p in parts])
 
-    def decode_texts(self, packed: list[bytes]) -> list[bytes]:
-        """Bytes of each text's ids, decoded in runs that begin where a token opens with a space."""
-        runs = []
-        for ids in packed:
-            cuts = (np.flatnonzero(self.opens_word[np.frombuffer(ids, "<u4")]) * 4).tolist()
-            edges = [0, *(c for c in cuts if c), len(ids)]
-            runs.append([ids[a:b] for a, b in zip(edges, edges[1:])] if ids else [])
-        return self.run_bytes.apply(runs)
+    def encode_and_decode(self, texts: list[str]) -> tuple[list[bytes], list[bytes]]:
+        """Packed ids of whole texts, and the bytes of these ids. Ids are decoded once for each distinct piece."""
+        return self.parts.apply([word_parts(t) for t in texts])
 
 
 class Cache:
-    """Results for keys met before, at most CACHE_ENTRIES of them between batches."""
+    """Ids and decoded bytes of keys met before, at most CACHE_ENTRIES of them between batches."""
 
-    def __init__(self, compute: Callable[[list], Sequence[bytes]]):
+    def __init__(self, compute: Callable[[list[str]], tuple[list[bytes], list[bytes]]]):
         self.compute, self.known = compute, {}
 
-    def apply(self, rows: list[list]) -> list[bytes]:
+    def apply(self, rows: list[list[str]]) -> tuple[list[bytes], list[bytes]]:
         """Put the results for each row's keys together."""
         keys = set().union(*rows)
         missing = [k for k in keys if k not in self.known]
         if len(self.known) + len(missing) > CACHE_ENTRIES:
-            self.known, missing = {}, list(keys)
+            self.known = {k: self.known[k] for k in keys.difference(missing)}
         if missing:
-            self.known.update(zip(missing, self.compute(missing), strict=True))
-        out = [b"".join(map(self.known.__getitem__, row)) for row in rows]
+            self.known.update(zip(missing, zip(*self.compute(missing)), strict=True))
+        ids, decoded = [], []
+        for row in rows:
+            if len(row) == 1:
+                found = self.known[row[0]]
+                ids.append(found[0])
+                decoded.append(found[1])
+            else:
+                found = list(map(self.known.__getitem__, row))
+                ids.append(b"".join([f[0] for f in found]))
+                decoded.append(b"".join([f[1] for f in found]))
         for k in missing:
             if len(k) > LONGEST_CACHED:
                 del self.known[k]
-        return out
+        return ids, decoded
 
 
 def unpacked(lists: pa.ChunkedArray) -> Iterator[bytes]:
@@ -212,10 +215,10 @@ def encode_and_decode(docs: DataFrame, ranks_path: str) -> DataFrame:
         tables = codec(ranks_path)
         for batch in batches:
             for rows in slices(batch, "text"):
-                ids = tables.encode_texts([t or "" for t in rows["text"].to_pylist()])
+                ids, decoded = tables.encode_and_decode([t or "" for t in rows["text"].to_pylist()])
                 yield pa.RecordBatch.from_arrays(
                     [rows["doc_id"].cast(pa.int64()), pa.array([len(x) // 4 for x in ids], pa.int64()),
-                     pa.array(ids, pa.binary()), pa.array(tables.decode_texts(ids), pa.binary())],
+                     pa.array(ids, pa.binary()), pa.array(decoded, pa.binary())],
                     ["doc_id", "n_tokens", "ids", "decoded"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, ids binary, decoded binary")
