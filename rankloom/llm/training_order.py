@@ -67,7 +67,8 @@ def write_shards(docs: DataFrame, vocabulary: str, folder: str, length: int = 20
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             slot = slots(batch["sequence_id"].to_numpy(), total, key)
-            ids = [np.frombuffer(x.as_buffer(), "<u4").astype(f"<u{width}").tobytes() for x in batch["ids"]]
+            # Token ids pack better on their own than among the shuffle's other columns.
+            ids = [zlib.compress(np.frombuffer(x.as_buffer(), "<u4").astype(f"<u{width}").tobytes(), 1) for x in batch["ids"]]
             yield pa.RecordBatch.from_arrays(
                 [pa.array((slot // per_shard * tasks // shards).astype(np.int32)), pa.array(slot),
                  batch["offset"], batch["sequence_id"], batch["doc_id"], pa.array(ids, pa.binary())],
@@ -78,7 +79,7 @@ def write_shards(docs: DataFrame, vocabulary: str, folder: str, length: int = 20
         store.create_dir(base, recursive=True)
         out = ShardWriter(store, base, per_shard, length * width, np.array([end_id], f"<u{width}").tobytes())
         for batch in batches:
-            done = [row for piece in batch.to_pylist() for row in out.add(piece)]
+            done = [row for piece in batch.to_pylist() for row in out.add(piece | {"ids": zlib.decompress(piece["ids"])})]
             if done:
                 yield manifest(done)
         if last := out.finish():
