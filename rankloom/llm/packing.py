@@ -48,7 +48,7 @@ def token_table(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
 
     path = scratch_path(spark, "tokens")
     (docs.select("doc_id", "text").mapInArrow(encode, TOKENS)
-     .write.option("compression", "zstd").parquet(path))
+     .write.option("compression", "zstd").option("parquet.compression.codec.zstd.level", "5").parquet(path))
     return spark.read.parquet(path)
 
 
