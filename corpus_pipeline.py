@@ -10,13 +10,12 @@ from __future__ import annotations
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankloom.llm import host_quality, packing, secret_scan, shingle_join
 from rankloom.llm.digest_index import DigestIndex
 from rankloom.llm.tables import documents, drop, new_name
-from rankloom.operators.ordering import with_positions
 from rankloom.session import cut_lineage, scratch_path
 
 #: Columns added on the way, with names of their own for each run, so that none of a document's columns is lost.
@@ -38,7 +37,8 @@ def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
         path = scratch_path(spark, "rows")
         docs.write.option("compression", "zstd").parquet(path)
         return numbered(spark, spark.read.parquet(path))
-    files = cut_lineage(with_positions(rows.select(FILE).distinct(), [FILE], FILE_NUMBER))
+    # One task numbers the names of the files, no matter how many documents they hold.
+    files = cut_lineage(rows.select(FILE).distinct().withColumn(FILE_NUMBER, F.row_number().over(Window.orderBy(FILE)).cast("long")))
     if files.count() <= BROADCAST_FILES:
         files = F.broadcast(files)
     return rows.join(files, FILE).withColumn(ROW, F.col(FILE_NUMBER) * F.lit(1 << 36) + F.col(ROW)).drop(FILE, FILE_NUMBER)
