@@ -178,17 +178,24 @@ def link_changes(file_links: DataFrame, crawl_links: DataFrame) -> DataFrame:
     return out.where((F.col("state") != "changed") | (F.col("links_added") > 0) | (F.col("links_removed") > 0))
 
 
-def status_windows(crawls: DataFrame, lateness_hours: int = 6) -> DataFrame:
-    """Hourly distinct fetches and pages per status, leaving out null and late rows (batch form)."""
-    on_time = crawls.where(F.col("crawled_at").isNotNull() &
-                           (F.col("received_at") <= F.col("crawled_at") + F.expr(f"INTERVAL {lateness_hours} HOURS")))
-    per_page = (distinct_fetches(on_time)
-                .groupBy(F.window("crawled_at", "1 hour").start.alias("window_start"), "status", "page_id")
-                .agg(F.count(F.lit(1)).alias("_n")))
+def on_time(lateness_hours: int) -> Column:
+    """True for feed rows received within the lateness bound after their fetch."""
+    return F.col("received_at") <= F.col("crawled_at") + F.expr(f"INTERVAL {lateness_hours} HOURS")
+
+
+def count_windows(fetches: DataFrame) -> DataFrame:
+    """Fetches and distinct pages per window and status, from one row ``(window_start, status, page_id)`` per fetch."""
+    per_page = fetches.groupBy("window_start", "status", "page_id").agg(F.count(F.lit(1)).alias("_n"))
     return per_page.groupBy("window_start", "status").agg(
         F.sum("_n").cast("bigint").alias("crawls"), F.count(F.lit(1)).cast("bigint").alias("pages"))
 
 
+def status_windows(crawls: DataFrame, lateness_hours: int = 6) -> DataFrame:
+    """Hourly distinct fetches and pages per status, leaving out null and late rows (batch form)."""
+    fetches = distinct_fetches(crawls.where(F.col("crawled_at").isNotNull() & on_time(lateness_hours)))
+    return count_windows(fetches.withColumn("window_start", F.window("crawled_at", "1 hour").start))
+
+
 def fetch_latency(crawls: DataFrame, lateness_hours: int = 6, accuracy: int = 10_000) -> DataFrame:
     """Per fetcher and UTC hour of fetch: how long fetches took to reach the feed.
 

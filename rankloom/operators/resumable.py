@@ -37,7 +37,9 @@ class RoundStore:
     def _log(self) -> list:
         try:
             rows = self.spark.read.schema(_PROGRESS_SCHEMA).parquet(self._progress).collect()
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
         for r in rows:
             if r["setup"] != self.setup:

@@ -85,6 +85,13 @@ def records_from_entries(entries: DataFrame) -> DataFrame:
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("volume_id", "occurrences")))).alias("volume_ids"))
 
 
+def merge_records(records: DataFrame) -> DataFrame:
+    """Bring together records of different volumes: one per term, with the counts added and the maps joined."""
+    entries = F.flatten(F.collect_list(F.map_entries("volume_ids")))
+    return records.groupBy("term").agg(F.sum("count").cast("bigint").alias("count"),
+                                       F.map_from_entries(F.array_sort(entries)).alias("volume_ids"))
+
+
 def volume_counts(df: DataFrame, keys: list[str], volume: str) -> DataFrame:
     """Generic records from raw rows: per key, total rows and a map of rows per volume."""
     per_volume = df.groupBy(*keys, F.col(volume).cast("string").alias("_v")).agg(F.count(F.lit(1)).alias("_n"))

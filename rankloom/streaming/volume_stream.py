@@ -1,9 +1,9 @@
 """Keep the volume index current from two streams.
 
 * Files: volume files arriving in a watched folder are read whole (never split); each
-  micro-batch's files are tokenised and their ``(term, volume_id, occurrences)``
-  entries appended under the batch id. The file source reads every file once, and a
-  committed batch id is never appended again, so each file counts once across stops.
+  micro-batch's files are indexed and their records merged into the stored ones under
+  the batch id. The file source reads every file once, and a committed batch id is never
+  merged again, so each file counts once across stops.
 * Updates: the correction feed read as a stream; each micro-batch is appended to a
   :class:`VolumeStore`, where an entry changes only for a newer update id, so
   redelivered rows or whole batches change nothing.
@@ -19,23 +19,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rankloom.operators import volumes as V
 from rankloom.operators.volume_store import VolumeStore
-from rankloom.sources.versioned import CommittedAppends
+from rankloom.sources.folded import FoldedTable
 
 BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-ENTRY_SCHEMA = "term STRING, volume_id STRING, occurrences BIGINT"
+RECORD_SCHEMA = "term STRING, count BIGINT, volume_ids MAP<STRING, BIGINT>"
 UPDATE_SCHEMA = ("update_id BIGINT, batch_id BIGINT, term STRING, volume_id STRING, value BIGINT, "
                  "sent_at TIMESTAMP")
 
 
-def entry_table(spark: SparkSession, root: str) -> CommittedAppends:
-    return CommittedAppends(spark, root, ENTRY_SCHEMA)
+def record_table(spark: SparkSession, root: str, compact_every: int = 10) -> FoldedTable:
+    """The stored records; ``current()`` returns those of every file indexed so far."""
+    return FoldedTable(spark, root, RECORD_SCHEMA, V.merge_records, compact_every)
 
 
-def start_index(spark: SparkSession, watch: str, entries_root: str, checkpoint: str,
+def start_index(spark: SparkSession, watch: str, table: FoldedTable, checkpoint: str,
                 volume_id: Callable[[Column], Column] | None = None, available_now: bool = True,
                 files_per_batch: int | None = None) -> StreamingQuery:
     """Index files as they arrive; ``volume_id`` maps a file path to the id stored for it."""
-    table = entry_table(spark, entries_root)
     reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
               .option("recursiveFileLookup", "true"))
     if files_per_batch:
@@ -45,18 +45,13 @@ def start_index(spark: SparkSession, watch: str, entries_root: str, checkpoint:
         files = files.withColumn("path", volume_id(F.col("path")))
 
     def index_batch(batch: DataFrame, batch_id: int) -> None:
-        table.append(V.term_volume_entries(batch), f"batch-{batch_id}")
+        table.merge(V.volume_index(batch), f"batch-{batch_id}")
 
     writer = files.writeStream.foreachBatch(index_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def index_records(spark: SparkSession, entries_root: str) -> DataFrame:
-    """The records of every file indexed so far."""
-    return V.records_from_entries(entry_table(spark, entries_root).read())
-
-
 def start_updates(spark: SparkSession, watch: str, store: VolumeStore, checkpoint: str,
                   available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
     """Merge the correction feed into the stored records, micro-batch by micro-batch."""

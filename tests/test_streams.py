@@ -1,14 +1,17 @@
 """Restart and replay behaviour of the stored and streaming jobs, on small rows built here."""
 
 import os
+import random
+from collections import defaultdict
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from rankloom.operators import crawls as C
 from rankloom.operators.crawl_store import CrawlStore
 from rankloom.sources.versioned import CommittedAppends, VersionedTable
-from rankloom.streaming import crawl_stream, link_ingest, status_windows
+from rankloom.streaming import crawl_stream, link_ingest, overdue_pages, status_windows, volume_stream
 
 FEED = crawl_stream.FEED_SCHEMA
 T0 = datetime(2026, 6, 10, 0, 0, 0)
@@ -69,7 +72,7 @@ def test_committed_appends_skip_a_known_tag(spark, tmp_dir):
 @pytest.mark.parametrize("newest_first", [False, True])
 def test_status_windows_are_whole_in_any_order_of_arrival(spark, tmp_dir, newest_first):
     watch = os.path.join(tmp_dir, "watch")
-    out, late, ckpt = (os.path.join(tmp_dir, p) for p in ("counts", "late", "ckpt"))
+    store = status_windows.StatusWindows(spark, os.path.join(tmp_dir, "store"), compact_every=2)
     first = [
         row(1, 1, T0 + timedelta(minutes=5), T0 + timedelta(minutes=6)),
         row(1, 1, T0 + timedelta(minutes=5), T0 + timedelta(minutes=9)),        # redelivered copy
@@ -83,15 +86,22 @@ def test_status_windows_are_whole_in_any_order_of_arrival(spark, tmp_dir, newest
     ]
     for rows in (second, first) if newest_first else (first, second):
         feed(spark, rows).coalesce(1).write.mode("append").parquet(watch)
-        for q in status_windows.start(spark, watch, out, late, ckpt):
-            q.awaitTermination()
-    result = status_windows.settled(status_windows.read_feed(spark, watch))
-    rows = result.collect()
+        status_windows.start(spark, watch, store, os.path.join(tmp_dir, "ckpt")).awaitTermination()
+    final = {(r["status"], r["crawls"]) for r in store.windows().collect()}
+    assert final == {(200, 1), (404, 1)}  # the window of the ninth hour is still open
+    assert store.windows().count() == 3
+    store.close()
+    rows = store.windows().collect()
     start = min(r["window_start"] for r in rows)
     got = sorted(((r["window_start"] - start) // timedelta(hours=1), r["status"], r["crawls"], r["pages"]) for r in rows)
     want = [(0, 200, 1, 1), (0, 404, 1, 1), (1, 200, 1, 1), (9, 200, 1, 1)]
     assert got == want
-    assert [r["crawl_id"] for r in spark.read.parquet(late).collect()] == [5]
+    assert [r["crawl_id"] for r in store.late().collect()] == [5]
+    batch = feed(spark, first + second)
+    assert sorted(rows) == sorted(C.status_windows(batch).collect())
+    for tag in ("batch-0", "again"):  # a replayed batch, and all rows delivered once more
+        store.apply(batch, tag)
+    assert sorted(store.windows().collect()) == sorted(rows)
 
 
 def test_link_ingest_quarantines_and_reads_new_files_once(spark, tmp_dir):
@@ -121,3 +131,52 @@ def test_volume_store_ignores_replayed_and_older_updates(spark, tmp_dir):
         store.apply(batch, tag)
     got = {r["term"]: (r["count"], dict(r["volume_ids"])) for r in store.records().collect()}
     assert got == {"x": (5, {"a": -1, "c": 2}), "y": (0, {"b": 0})}
+
+
+def python_overdue(rows):
+    times = defaultdict(set)
+    for _, page, crawled, _, status, links, _ in rows:
+        if crawled and status in (200, 404, 410) and not (status == 200 and "x" in links):
+            times[page].add(crawled)
+    end = max(t for ts in times.values() for t in ts)
+    week, found = timedelta(days=7), set()
+    for page, ts in times.items():
+        ts = sorted(ts)
+        for t, again in zip(ts, [*ts[1:], None]):
+            if (again or end) - t > week:
+                found.add((page, t, t + week, again))
+    return found
+
+
+@pytest.mark.parametrize("order", ["as fetched", "newest first", "shuffled"])
+def test_overdue_pages_in_any_order_of_arrival(spark, tmp_dir, order):
+    rng = random.Random(5)
+    rows = [row(i, rng.randrange(6), T0 + timedelta(hours=rng.randrange(1500)), T0, rng.choice([200, 200, 404, 500]),
+                rng.choice(["1", "", "1 +x"])) for i in range(70)]
+    rows += [row(100, 9, T0, T0), row(101, 9, T0 + timedelta(days=7), T0), row(102, 9, None, T0),
+             row(103, 9, T0 + timedelta(days=14, microseconds=1), T0), row(104, 8, T0, T0, 500)]
+    rows.sort(key=lambda r: r[2] or T0, reverse=order == "newest first")
+    if order == "shuffled":
+        rng.shuffle(rows)
+    watch, ckpt = os.path.join(tmp_dir, "watch"), os.path.join(tmp_dir, "ckpt")
+    for start in range(0, len(rows), 20):
+        feed(spark, rows[start:start + 20] + rows[:3]).coalesce(1).write.mode("append").parquet(watch)
+        store = overdue_pages.OverdueReports(spark, os.path.join(tmp_dir, "store"), compact_every=2)
+        overdue_pages.start(spark, watch, store, ckpt).awaitTermination()
+        seen = rows[:start + 20]
+        got = [tuple(r) for r in store.current().collect()]
+        assert len(got) == len(set(got)) and set(got) == python_overdue(seen)
+
+
+def test_volume_records_are_merged_batch_by_batch(spark, tmp_dir):
+    table = volume_stream.record_table(spark, os.path.join(tmp_dir, "records"), compact_every=2)
+    texts = {"a.txt": "x y x", "b.txt": "x", "c.txt": "z z\ny"}  # made up for the test
+    os.makedirs(os.path.join(tmp_dir, "watch"))
+    for name, text in texts.items():
+        with open(os.path.join(tmp_dir, "watch", name), "w") as fh:
+            fh.write(text)
+        volume_stream.start_index(spark, os.path.join(tmp_dir, "watch"), table, os.path.join(tmp_dir, "ckpt"),
+                                  volume_id=lambda path: F.element_at(F.split(path, "/"), -1)).awaitTermination()
+    got = {r["term"]: (r["count"], r["volume_ids"]) for r in table.current().collect()}
+    assert got == {"x": (3, {"a.txt": 2, "b.txt": 1}), "y": (2, {"a.txt": 1, "c.txt": 1}), "z": (2, {"c.txt": 2})}
+    assert table.state.current_tag() == "upto-2"
