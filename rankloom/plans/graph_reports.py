@@ -153,6 +153,9 @@ def approx_top_targets(spark: SparkSession, folder: str, share: float = 0.001) -
     return counts.where(F.col("in_links_estimate") >= F.lit(share * total))
 
 
+# Text that is neither empty nor exactly one space before each target. A pattern that repeats a group for each
+# target would need a deeper stack the longer the list is; this one looks for a single fault.
+_IRREGULAR = r"^[^ ]|  |[\t\n\x0B\f\r]| \z"
 LINK_ISSUES = ["extra_colon", "irregular_space", "leading_zero", "no_colon", "sign", "space_around_id"]
 
 
@@ -172,7 +175,7 @@ def link_line_issues(spark: SparkSession, folder: str) -> DataFrame:
         "space_around_id": head.rlike(r"^\s") | (after.isNotNull() & head.rlike(r"\s$")),
         "no_colon": after.isNull(),
         "extra_colon": F.size(parts) > 2,
-        "irregular_space": after.isNotNull() & ~after.rlike(r"^( [^ \t\n\x0B\f\r]+)*\z"),
+        "irregular_space": after.isNotNull() & after.rlike(_IRREGULAR),
     }
     issues = F.filter(F.array(*[F.when(checks[k], F.lit(k)) for k in LINK_ISSUES]), lambda x: x.isNotNull())
     return (parsed.select("line_no", "id", issues.alias("issues"))

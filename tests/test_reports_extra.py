@@ -49,6 +49,14 @@ def test_link_line_issues_match_python(spark, data_root, scale):
     assert got == want
 
 
+def test_issues_of_very_long_lists(spark, tmp_dir):
+    targets = " 12345" * 200_000
+    lines = [(1, f"1:{targets}"), (2, f"2:{targets}  7"), (3, f"3:{targets} "), (4, f"4: 1\t2{targets}"), (5, "5:6"), (6, "6:")]
+    spark.createDataFrame(lines, "line_no long, line string").write.parquet(f"{tmp_dir}/link_lines.parquet")
+    got = {r["line_no"]: r["issues"] for r in graph_reports.link_line_issues(spark, tmp_dir).collect()}
+    assert got == {n: ["irregular_space"] for n in (2, 3, 4, 5)}
+
+
 def test_rank_contributions_match_sql_as_multiset(spark, data_root):
     folder = f"{data_root}/sf0.01"
     got = Counter((r["src"], r["dst"], round(r["share"], 15)) for r in graph_reports.rank_contributions(spark, folder).collect())
