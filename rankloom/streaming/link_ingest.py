@@ -4,7 +4,8 @@ Two queries read the folder as a text stream, each with its own checkpoint and a
 exactly-once file sink: good lines go to the adjacency table ``(id, outlinks)``, bad
 lines to a quarantine table ``(file, line)``. A bad line never stops the stream. The
 file source records which files it has read, so after a stop a restart reads only
-new files.
+new files. A micro-batch takes files up to a number of bytes, so many small files cost
+few batches.
 """
 
 from __future__ import annotations
@@ -17,6 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rankloom.functions.links import parsed_link_line
 
+#: Text that one micro-batch reads, unless its number of files is set.
+BYTES_PER_BATCH = 256 << 20
+
 
 @dataclass(frozen=True)
 class LinkIngestPaths:
@@ -30,6 +34,8 @@ def _lines(spark: SparkSession, watch: str, files_per_batch: int | None) -> Data
     reader = spark.readStream.format("text").option("lineSep", "\n")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
     raw = reader.load(watch)
     return raw.select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"),
                       parsed_link_line("value").alias("_p"))

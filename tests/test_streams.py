@@ -119,6 +119,19 @@ def test_link_ingest_quarantines_and_reads_new_files_once(spark, tmp_dir):
     assert [r["line"] for r in link_ingest.quarantined(spark, paths).collect()] == ["not a line"]
 
 
+def test_link_ingest_takes_many_files_in_a_batch(spark, tmp_dir, monkeypatch):
+    for size, batches in ((link_ingest.BYTES_PER_BATCH, 1), (25, 4)):
+        monkeypatch.setattr(link_ingest, "BYTES_PER_BATCH", size)
+        paths = link_ingest.LinkIngestPaths(*(os.path.join(tmp_dir, str(size), p) for p in ("watch", "table", "bad", "ckpt")))
+        os.makedirs(paths.watch)
+        for i in range(10, 22):
+            with open(os.path.join(paths.watch, f"{i}.txt"), "w") as fh:
+                fh.write(f"{i}: 1 2\n")
+        link_ingest.run_available(spark, paths)
+        assert sorted(r["id"] for r in link_ingest.adjacency(spark, paths).collect()) == list(range(10, 22))
+        assert len([f for f in os.listdir(f"{paths.checkpoints}/adjacency/commits") if f.isdigit()]) == batches
+
+
 def test_volume_store_ignores_replayed_and_older_updates(spark, tmp_dir):
     from rankloom.operators.volume_store import VolumeStore
 
