@@ -165,3 +165,21 @@ def test_caller_supplied_n_sets_start_and_teleport(spark):
 def test_tables_of_a_run_are_dropped(spark):
     run(spark, GRAPHS["chain"], "taxed", 1)
     assert not [t for t in spark.catalog.listTables() if t.name.startswith("rankloom_edges_")]
+
+
+def test_edges_lie_in_few_buckets_with_many_shuffle_partitions(spark):
+    key, before = "spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set(key, "60")
+    try:
+        graph = P.prepare_graph(links_of(spark, GRAPHS["connected"]))
+        try:
+            start = P.start_vector(graph, [P.TAXED])
+            ranks = P.rank_round(graph, start, [P.TAXED], P.round_stats(start, [P.TAXED], 0))
+            assert {r["id"]: r["taxed"] for r in ranks.collect()} == pytest.approx(
+                {k: float(v) for k, v in AFTER_1["connected", "taxed"].items()})
+            about = spark.sql(f"DESCRIBE EXTENDED {graph.tables[0]}").where("col_name = 'Num Buckets'").first()
+            assert int(about["data_type"]) == spark.sparkContext.defaultParallelism < 60
+        finally:
+            graph.release()
+    finally:
+        spark.conf.set(key, before)
