@@ -162,6 +162,14 @@ def test_caller_supplied_n_sets_start_and_teleport(spark):
     assert got == pytest.approx({1: 0.15 / 4 + 0.85 * 0.125, 2: 0.15 / 4 + 0.85 * 0.125}, abs=1e-15)
 
 
+def test_convergence_compares_all_rounds_without_a_join(spark):
+    """On a chain, one page after the other drops out of the ideal ranks."""
+    moved = P.convergence(links_of(spark, GRAPHS["chain"]), 5, modes=(P.IDEAL,))
+    assert {r["round"]: (r["l1_change"], r["max_change"]) for r in moved.collect()} == {
+        k: pytest.approx((1 / 3, 1 / 3)) for k in (1, 2, 3)}
+    assert "Join" not in moved._jdf.queryExecution().executedPlan().toString()
+
+
 def test_tables_of_a_run_are_dropped(spark):
     run(spark, GRAPHS["chain"], "taxed", 1)
     assert not [t for t in spark.catalog.listTables() if t.name.startswith("rankloom_edges_")]
