@@ -191,3 +191,8 @@ def test_edges_lie_in_few_buckets_with_many_shuffle_partitions(spark):
             graph.release()
     finally:
         spark.conf.set(key, before)
+
+
+def test_rounds_are_stored_by_column(spark):
+    files = P.run_modes(links_of(spark, GRAPHS["connected"]), [P.TAXED], 2).inputFiles()
+    assert files and all(f.endswith(".parquet") for f in files)
