@@ -196,3 +196,18 @@ def test_edges_lie_in_few_buckets_with_many_shuffle_partitions(spark):
 def test_rounds_are_stored_by_column(spark):
     files = P.run_modes(links_of(spark, GRAPHS["connected"]), [P.TAXED], 2).inputFiles()
     assert files and all(f.endswith(".parquet") for f in files)
+
+
+@pytest.mark.parametrize("graph", ["dead_end", "undeclared"])
+def test_modes_of_one_loop_share_the_column_that_moves(spark, graph, monkeypatch):
+    moved, one_round = [], P.rank_round
+    monkeypatch.setattr(P, "rank_round", lambda g, ranks, modes, stats: moved.append(len(modes)) or one_round(g, ranks, modes, stats))
+    told = []
+    vector = P.run_modes(links_of(spark, GRAPHS[graph]), [P.IDEAL, P.TAXED, P.Mode("half", 0.5)], 25, on_round=told.append).collect()
+    assert moved == [1] * 25
+    for mode in ("ideal", "taxed"):
+        got = {r["id"]: r[mode] for r in vector if r[mode] is not None}
+        assert got == pytest.approx(AFTER_25[graph, mode], abs=1e-11)
+        assert told[-1].rows[mode] == len(got)
+        assert told[-1].total[mode] == pytest.approx(sum(got.values()), abs=1e-14)
+        assert told[-1].dead_end_mass[mode] == pytest.approx(sum(r[mode] or 0 for r in vector if r["dead"]), abs=1e-14)
