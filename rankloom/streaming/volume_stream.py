@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rankloom.operators import volumes as V
 from rankloom.operators.volume_store import VolumeStore
+from rankloom.session import list_in_few_tasks
 from rankloom.sources.folded import FoldedTable
 
 BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
@@ -36,6 +37,7 @@ def start_index(spark: SparkSession, watch: str, table: FoldedTable, checkpoint:
                 volume_id: Callable[[Column], Column] | None = None, available_now: bool = True,
                 files_per_batch: int | None = None) -> StreamingQuery:
     """Index files as they arrive; ``volume_id`` maps a file path to the id stored for it."""
+    list_in_few_tasks(spark)
     reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
               .option("recursiveFileLookup", "true"))
     if files_per_batch:

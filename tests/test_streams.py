@@ -193,3 +193,19 @@ def test_volume_records_are_merged_batch_by_batch(spark, tmp_dir):
     got = {r["term"]: (r["count"], r["volume_ids"]) for r in table.current().collect()}
     assert got == {"x": (3, {"a.txt": 2, "b.txt": 1}), "y": (2, {"a.txt": 1, "c.txt": 1}), "z": (2, {"c.txt": 2})}
     assert table.state.current_tag() == "upto-2"
+
+
+def test_new_volume_files_are_listed_in_few_tasks(spark, tmp_dir):
+    most = 4 * spark.sparkContext.defaultParallelism
+    os.makedirs(f"{tmp_dir}/watch")
+    for i in range(most + 8):  # made-up volumes
+        with open(f"{tmp_dir}/watch/{i}.txt", "w") as f:
+            f.write("river stone")
+    table = volume_stream.record_table(spark, f"{tmp_dir}/records")
+    query = volume_stream.start_index(spark, f"{tmp_dir}/watch", table, f"{tmp_dir}/ckpt")
+    query.awaitTermination()
+    assert {r["term"]: r["count"] for r in table.current().collect()} == {"river": most + 8, "stone": most + 8}
+    seen = spark.sparkContext.statusTracker()
+    jobs = seen.getJobIdsForGroup(str(query.runId))
+    tasks = [seen.getStageInfo(s).numTasks for j in jobs for s in seen.getJobInfo(j).stageIds if seen.getStageInfo(s)]
+    assert tasks and max(tasks) <= most
