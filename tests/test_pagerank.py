@@ -211,3 +211,12 @@ def test_modes_of_one_loop_share_the_column_that_moves(spark, graph, monkeypatch
         assert told[-1].rows[mode] == len(got)
         assert told[-1].total[mode] == pytest.approx(sum(got.values()), abs=1e-14)
         assert told[-1].dead_end_mass[mode] == pytest.approx(sum(r[mode] or 0 for r in vector if r["dead"]), abs=1e-14)
+
+
+def test_trace_of_both_modes_moves_one_column(spark, monkeypatch):
+    moved, one_round = [], P.rank_round
+    monkeypatch.setattr(P, "rank_round", lambda g, ranks, modes, stats: moved.append(len(modes)) or one_round(g, ranks, modes, stats))
+    trace = P.rounds_trace(links_of(spark, GRAPHS["undeclared"]), 1)
+    assert moved == [1]
+    assert [s.rows for s in trace] == [{"ideal": 2, "taxed": 2}, {"ideal": 3, "taxed": 3}]
+    assert trace[1].total == pytest.approx({m: float(sum(AFTER_1["undeclared", m].values())) for m in ("ideal", "taxed")})
