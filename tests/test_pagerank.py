@@ -220,3 +220,22 @@ def test_trace_of_both_modes_moves_one_column(spark, monkeypatch):
     assert moved == [1]
     assert [s.rows for s in trace] == [{"ideal": 2, "taxed": 2}, {"ideal": 3, "taxed": 3}]
     assert trace[1].total == pytest.approx({m: float(sum(AFTER_1["undeclared", m].values())) for m in ("ideal", "taxed")})
+
+
+def test_links_of_a_block_are_one_row_in_a_bucket_of_its_own(spark):
+    text = ";".join(f"{i}: " + " ".join(str(i * k % 101) for k in range(1, i % 7 + 1)) for i in range(1, 101))
+    graph = P.prepare_graph(links_of(spark, text), hub_degree=4)
+    try:
+        rows = graph.edges.select("src", "salt").collect()
+        assert len(rows) == len(set(rows)) <= 2 * graph.blocks
+        assert len(graph.edges.where("salt = 0").inputFiles()) >= graph.blocks
+        # Ranks of some pages only, as in late ideal rounds.
+        start = P.start_vector(graph, [P.IDEAL]).where("id % 3 = 0")
+        got = {r["id"]: r["ideal"] for r in P.rank_round(graph, start, [P.IDEAL], P.round_stats(start, [P.IDEAL], 0)).collect()}
+    finally:
+        graph.release()
+    want = {}
+    for i in range(3, 101, 3):
+        for k in range(1, i % 7 + 1):
+            want[i * k % 101] = want.get(i * k % 101, 0.0) + 0.01 / (i % 7)
+    assert got == pytest.approx(want, abs=1e-15)
